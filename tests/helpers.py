@@ -27,6 +27,9 @@ def _normalise(df: pd.DataFrame, digits: int) -> pd.DataFrame:
         s = out[c]
         if s.dtype == object:
             sample = s.dropna()
+            if len(sample) and isinstance(sample.iloc[0], (list, tuple, np.ndarray)):
+                out[c] = s.map(lambda v: None if v is None else str([str(x) for x in list(v)]))
+                continue
             if len(sample) and hasattr(sample.iloc[0], "__float__") and not isinstance(sample.iloc[0], str):
                 s = s.map(lambda v: None if v is None else float(v))
                 out[c] = s
