@@ -17,9 +17,11 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, ran
     """
     if by:
         w = Window.partitionBy(*by).orderBy(*order)
-    else:
-        w = Window.partitionBy(F.lit(0)).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+        return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+    # Global top-k: each partition keeps its k best, then the k best of those
+    # (TakeOrderedAndProject); numbering runs over at most k rows.
+    head = df.orderBy(*order).limit(k)
+    return head.withColumn(rank_col, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
 
 
 def nearest_in_group(
