@@ -26,7 +26,7 @@ from spindle.operators.timeseries import (
     max_sum_segment,
     rolling_mean,
 )
-from spindle.sources.tables import read_table
+from spindle.sources.tables import read_table, spread
 
 # Word valences of the sentiment lexicon (word: valence).
 SENTIMENT_LEXICON = {
@@ -44,7 +44,7 @@ SCORES = ["neg", "neu", "pos", "compound"]
 
 def distinct_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts with repeated deliveries removed (rows equal in tweet_id are copies)."""
-    return read_table(spark, base_dir, "posts").dropDuplicates(["tweet_id"])
+    return spread(read_table(spark, base_dir, "posts")).dropDuplicates(["tweet_id"])
 
 
 def ticker_links(spark: SparkSession, base_dir: str) -> DataFrame:

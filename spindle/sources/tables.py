@@ -88,3 +88,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it arrived in fewer partitions.
+
+    A large input already has at least one partition per file split, so this
+    only adds a (round-robin) shuffle when the scan is smaller than the
+    cluster's parallelism and the following per-row work (text parsing) is
+    CPU-heavy.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
