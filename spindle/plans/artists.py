@@ -74,8 +74,13 @@ def artist_tag_recommender(spark: SparkSession, base_dir: str, k: int = 5) -> Da
     stats = scaling_stats(eligible, ["tag_words", "log_listeners"])
     feats = eligible.withColumns({f"z_{c}": standardized(c, stats) for c in ["tag_words", "log_listeners"]})
     data = VectorAssembler(inputCols=["z_tag_words", "z_log_listeners"], outputCol="features").transform(feats)
-    model = KMeans(k=CLUSTERS, seed=17, maxIter=100, featuresCol="features", predictionCol="cluster").fit(data)
-    labels = model.transform(data).select("mbid", "name", "listeners_lastfm", F.col("cluster").cast("int"))
+    # as many clusters as requested, unless there are fewer distinct points than that
+    k_eff = min(CLUSTERS, feats.select("z_tag_words", "z_log_listeners").distinct().limit(CLUSTERS).count())
+    if k_eff >= 2:
+        model = KMeans(k=k_eff, seed=17, maxIter=100, featuresCol="features", predictionCol="cluster").fit(data)
+        labels = model.transform(data).select("mbid", "name", "listeners_lastfm", F.col("cluster").cast("int"))
+    else:
+        labels = data.select("mbid", "name", "listeners_lastfm", F.lit(0).cast("int").alias("cluster"))
     labels_path = job_path(spark, "artists", "clusters")
     write_table(labels, labels_path)
     labels = spark.read.parquet(labels_path)
