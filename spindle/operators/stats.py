@@ -42,6 +42,36 @@ def t_quantile_udf(q: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series(D.t_quantile(q.to_numpy(dtype=float), df.to_numpy(dtype=float, na_value=np.nan)))
 
 
+def centred_moments(df: DataFrame, columns: Sequence[str]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Row count, column means and the population covariance matrix of non-null rows.
+
+    Two passes: the means (one small aggregation), then per-partition sums of
+    products of mean-centred values (NumPy over Arrow batches) added up by
+    matrix cell. Centring first keeps the sums well conditioned.
+    """
+    cols = list(columns)
+    first = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    n = int(first["n"] or 0)
+    k = len(cols)
+    if n == 0:
+        return 0, np.full(k, np.nan), np.full((k, k), np.nan)
+    means = np.array([first[f"m{i}"] for i in range(k)], dtype=float)
+
+    def partial(batches):
+        acc = np.zeros((k, k))
+        for pdf in batches:
+            if len(pdf):
+                x = pdf[cols].to_numpy(dtype=np.float64) - means
+                acc += x.T @ x
+        yield pd.DataFrame({"i": np.arange(k * k, dtype="int64"), "v": acc.ravel()})
+
+    sums = df.select(*cols).mapInPandas(partial, "i long, v double").groupBy("i").agg(F.sum("v").alias("v"))
+    flat = np.zeros(k * k)
+    for r in sums.collect():
+        flat[r["i"]] = r["v"]
+    return n, means, flat.reshape(k, k) / n
+
+
 def ols(
     spark: SparkSession,
     df: DataFrame,
@@ -61,14 +91,13 @@ def ols(
     """
     names = list(names or features)
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in [label, *features]]).dropna()
-    aggs = [F.count(F.lit(1)).alias("n"), F.var_pop(label).alias("vy")]
-    aggs += [F.avg(c).alias(f"m_{i}") for i, c in enumerate(features)]
-    aggs += [F.avg(label).alias("my")]
-    for i, a in enumerate(features):
-        aggs.append(F.covar_pop(a, label).alias(f"cy_{i}"))
+    n, means, cov = centred_moments(rows, [label, *features])
+    m = {"n": n, "vy": cov[0, 0] if n else None, "my": means[0] if n else None}
+    for i in range(len(features)):
+        m[f"m_{i}"] = means[i + 1]
+        m[f"cy_{i}"] = cov[i + 1, 0]
         for j in range(i, len(features)):
-            aggs.append(F.covar_pop(a, features[j]).alias(f"c_{i}_{j}"))
-    m = rows.agg(*aggs).first().asDict()
+            m[f"c_{i}_{j}"] = cov[i + 1, j + 1]
     p = len(features)
     n = int(m["n"] or 0)
     schema = (

@@ -75,36 +75,34 @@ def chronological_blocks(key, order, n: int) -> Column:
     return F.ntile(n).over(_w(key, order))
 
 
-def max_sum_segment(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
+def max_sum_segment(df: DataFrame, key, order: str, value: str) -> DataFrame:
     """Per series, the non-empty contiguous run with the largest sum.
 
     With prefix sums S_t, the best run ending at t starts after the smallest
     earlier prefix (the empty prefix 0 included). Ties go to the earliest
-    start, then the shortest run. Returns (key, start, end, total) where start
-    and end are ``order`` values. ``value`` should be exact (decimal) when
-    ties matter.
+    start, then the shortest run. ``key`` is one column name or a list.
+    Returns (key..., start, end, total) where start and end are ``order``
+    values. ``value`` should be exact (decimal or integer) when ties matter.
     """
-    w = _w(key, order)
-    x = df.select(key, order, F.col(value).alias("x")).withColumn("i", F.row_number().over(w))
-    x = x.withColumn("S", F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    prior = F.min(F.struct(F.col("S").alias("s"), F.col("i").alias("j"))).over(
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(order)
+    x = df.select(*keys, order, F.col(value).alias("__x")).withColumn("__i", F.row_number().over(w))
+    x = x.withColumn("__S", F.sum("__x").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    prior = F.min(F.struct(F.col("__S").alias("s"), F.col("__i").alias("j"))).over(
         w.rowsBetween(Window.unboundedPreceding, -1)
     )
-    zero = F.struct(F.lit(0).cast(x.schema["S"].dataType).alias("s"), F.lit(0).alias("j"))
-    x = x.withColumn("best_prior", F.when(prior.isNull(), zero).otherwise(F.least(prior, zero)))
+    zero = F.struct(F.lit(0).cast(x.schema["__S"].dataType).alias("s"), F.lit(0).alias("j"))
     # least() of structs compares (s, j) lexicographically: smallest prefix, then earliest
+    x = x.withColumn("__best", F.when(prior.isNull(), zero).otherwise(F.least(prior, zero)))
     cand = x.select(
-        key, "i", order,
-        (F.col("S") - F.col("best_prior.s")).alias("total"),
-        (F.col("best_prior.j") + 1).alias("start_i"),
+        *keys, order, "__i",
+        (F.col("__S") - F.col("__best.s")).alias("__total"),
+        (F.col("__best.j") + 1).alias("__start_i"),
     )
-    best = cand.groupBy(key).agg(
-        F.min(F.struct((-F.col("total")).alias("neg"), F.col("start_i").alias("s"), F.col("i").alias("e"))).alias("b")
-    )
-    starts = df.select(F.col(key).alias("__k"), F.col(order).alias("__o")).withColumn(
-        "__i", F.row_number().over(Window.partitionBy("__k").orderBy("__o"))
-    )
-    out = best.select(key, (-F.col("b.neg")).alias("total"), F.col("b.s").alias("s"), F.col("b.e").alias("e"))
-    out = out.join(starts.select(F.col("__k").alias(key), F.col("__i").alias("s"), F.col("__o").alias("start")), [key, "s"])
-    out = out.join(starts.select(F.col("__k").alias(key), F.col("__i").alias("e"), F.col("__o").alias("end")), [key, "e"])
-    return out.select(key, "start", "end", "total")
+    best = cand.groupBy(*keys).agg(
+        F.min(F.struct((-F.col("__total")).alias("neg"), F.col("__start_i").alias("s"), F.col("__i").alias("e"))).alias("b")
+    ).select(*keys, (-F.col("b.neg")).alias("total"), F.col("b.s").alias("__si"), F.col("b.e").alias("__ei"))
+    pos = x.select(*keys, "__i", F.col(order).alias("__o"))
+    out = best.join(pos.withColumnRenamed("__i", "__si").withColumnRenamed("__o", "start"), [*keys, "__si"])
+    out = out.join(pos.withColumnRenamed("__i", "__ei").withColumnRenamed("__o", "end"), [*keys, "__ei"])
+    return out.select(*keys, "start", "end", "total")

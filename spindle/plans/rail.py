@@ -137,3 +137,44 @@ WITH p AS (SELECT upper(trim(line)) AS line, transaction_year, transaction_month
 SELECT *, CASE WHEN SUM(passages) OVER (PARTITION BY transaction_year, transaction_month) <> 0
           THEN passages / SUM(passages) OVER (PARTITION BY transaction_year, transaction_month) END AS share FROM p
 """
+
+
+def rail_growth_best_site(spark: SparkSession, base_dir: str, grid: int = 12) -> DataFrame:
+    """Where ridership grows: the grid rectangle with the largest signed station vote sum.
+
+    Each station with valid coordinates votes +1 if its passages rose from
+    2021 to 2022, -1 if they fell, 0 otherwise. Stations are binned into a
+    grid x grid map over their bounding box (row 0 in the south, column 0 in
+    the west); the best rectangle is found by ``max_sum_rectangle`` and its
+    site is the lower-left corner of its middle cell.
+    """
+    from spindle.operators.grid import cell_position, max_sum_rectangle
+
+    r = rail_coordinate_repair(spark, base_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    st = r.groupBy("station_number").agg(
+        F.min("latitude").alias("lat"), F.min("longitude").alias("lon"),
+        F.sum(F.when(F.col("transaction_year") == 2022, F.col("passage_cnt")).otherwise(0)).alias("p22"),
+        F.sum(F.when(F.col("transaction_year") == 2021, F.col("passage_cnt")).otherwise(0)).alias("p21"),
+    ).withColumn("vote", F.signum(F.col("p22") - F.col("p21")).cast("long"))
+    b = st.agg(F.min("lat").alias("a"), F.max("lat").alias("b"), F.min("lon").alias("c"), F.max("lon").alias("d")).first()
+    schema = ("max bigint, top_row int, bottom_row int, left_col int, right_col int, "
+              "latitude double, longitude double, stations bigint")
+    if b["a"] is None:
+        return spark.createDataFrame([], schema)
+    lat0, lat1, lon0, lon1 = float(b["a"]), float(b["b"]), float(b["c"]), float(b["d"])
+
+    def cell(x, lo, hi):
+        if hi <= lo:
+            return F.lit(0)
+        return F.least(F.floor((F.col(x) - F.lit(lo)) / F.lit((hi - lo) / grid)).cast("int"), F.lit(grid - 1))
+
+    cells = st.select(F.lit("rail").alias("g"), cell("lat", lat0, lat1).alias("row"), cell("lon", lon0, lon1).alias("col"), "vote")
+    best = max_sum_rectangle(cells, ["g"], "row", "col", "vote", grid, grid)
+    found = F.col("max") > 0
+    n = st.count()
+    return best.select(
+        "max", "top_row", "bottom_row", "left_col", "right_col",
+        F.when(found, cell_position(lat0, lat1, grid, F.col("top_row"), F.col("bottom_row"))).alias("latitude"),
+        F.when(found, cell_position(lon0, lon1, grid, F.col("left_col"), F.col("right_col"))).alias("longitude"),
+        F.lit(n).cast("long").alias("stations"),
+    )

@@ -508,3 +508,70 @@ SELECT fleet, PULocationID AS pu_location_id, COUNT(*) AS trips, COUNT(DISTINCT
        COUNT(DISTINCT CAST(pickup_ts AS DATE)) AS pickup_days
 FROM t GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- demand model
+
+def hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yellow trips per pickup hour of March 2023 with calendar and trip-condition features."""
+    trips = read_table(spark, base_dir, "yellow_trips").where(
+        (F.col("tpep_pickup_datetime") >= F.lit("2023-03-01").cast("timestamp_ntz"))
+        & (F.col("tpep_pickup_datetime") < F.lit("2023-04-01").cast("timestamp_ntz"))
+    )
+    return trips.groupBy(F.date_trunc("hour", "tpep_pickup_datetime").alias("hour_start")).agg(
+        F.count(F.lit(1)).cast("double").alias("demand"),
+        F.avg("trip_distance").alias("mean_distance"),
+        F.avg("passenger_count").alias("mean_passengers"),
+    ).withColumns({
+        "hour": F.hour("hour_start"),
+        "weekday": F.dayofweek("hour_start"),
+    })
+
+
+def hourly_demand_regression(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Raw, standardised and p-value-pruned linear models of hourly trip demand.
+
+    Cleaning drops hours whose demand lies outside 1.5 IQR; hour of day and
+    weekday are one-hot encoded without their first level; a seeded hash of
+    the hour splits 75/25. The standardised model uses training means and
+    deviations; the pruned model refits without features whose p-value is
+    above ``alpha``. Errors are reported in trips per hour on the test hours.
+    """
+    from spindle.operators.evaluate import regression_errors
+    from spindle.operators.features import scaling_stats, standardized
+    from spindle.functions.columns import hash_mod
+
+    data = iqr_filter(hourly_demand(spark, base_dir), ["demand"]).dropna()
+    dummies = {f"hour_{h}": (F.col("hour") == h).cast("double") for h in range(1, 24)}
+    dummies.update({f"weekday_{d}": (F.col("weekday") == d).cast("double") for d in range(2, 8)})
+    # the hourly table is small and read by every fit below: keep it
+    data = data.withColumns(dummies).persist(StorageLevel.MEMORY_AND_DISK)
+    numeric = ["mean_distance", "mean_passengers"]
+    features = [*numeric, *dummies]
+    is_test = hash_mod(F.col("hour_start").cast("string"), 4) == 0
+    train, test = data.where(~is_test), data.where(is_test)
+    stats = scaling_stats(train, features)
+    z = {c: standardized(c, stats) for c in features}
+    models = {
+        "raw": (train, test, features),
+        "standardised": (train.withColumns(z), test.withColumns(z), features),
+    }
+    raw_fit = ols(spark, train, "demand", features)
+    keep = [r["term"] for r in raw_fit.where((F.col("term") != "intercept") & (F.col("p_value") <= alpha)).collect()]
+    models["pruned"] = (train, test, keep or numeric)
+    rows = []
+    for name, (tr, te, cols) in models.items():
+        fit = ols(spark, tr, "demand", cols).collect()
+        coef = {r["term"]: r["coef"] or 0.0 for r in fit}
+        pred = F.lit(coef.get("intercept", 0.0))
+        for c in cols:
+            pred = pred + F.lit(coef.get(c, 0.0)) * F.col(c)
+        err = regression_errors(te.withColumn("p", pred), "demand", "p").first()
+        tss = te.agg(F.var_pop("demand")).first()[0] or 0.0
+        r2 = 1.0 - (err["rmse"] ** 2) / tss if tss else None
+        rows.append((name, len(cols), fit[0]["r_squared"], r2, err["rmse"], err["mape"], "+".join(cols)))
+    data.unpersist()
+    return spark.createDataFrame(
+        rows,
+        "model string, features int, train_r2 double, test_r2 double, test_rmse double, test_mape double, feature_list string",
+    )
