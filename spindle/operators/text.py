@@ -25,7 +25,9 @@ def _c(c: str | Column) -> Column:
 def tokens(text: str | Column, pattern: str = WORD_RUNS) -> Column:
     """Ordered lower-case tokens: every match of ``pattern``, repeats kept."""
     found = F.regexp_extract_all(F.coalesce(_c(text), F.lit("")), F.lit(pattern), 0)
-    return F.transform(found, lambda t: F.lower(t))
+    # Lower-casing the space-joined tokens equals lower-casing each token (tokens hold
+    # no spaces and case mapping never produces one) and avoids a per-element lambda.
+    return F.array_remove(F.split(F.lower(F.array_join(found, " ")), " "), "")
 
 
 def sentences(text: str | Column) -> Column:
@@ -54,12 +56,20 @@ def lexicon_scores(tokens_col: Column, lexicon: Mapping[str, float]) -> Column:
     N/(P+N+U), neu = U/(P+N+U), all 0 without tokens.
     """
     lex = F.create_map(*[x for k, v in sorted(lexicon.items()) for x in (F.lit(k), F.lit(float(v)))])
-    vals = F.transform(tokens_col, lambda t: F.try_element_at(lex, t))
     zero = F.lit(0.0)
-    s = F.aggregate(vals, zero, lambda acc, v: acc + F.coalesce(v, zero))
-    p = F.aggregate(vals, zero, lambda acc, v: acc + F.when(v > 0, v).otherwise(zero))
-    n = F.aggregate(vals, zero, lambda acc, v: acc + F.when(v < 0, -v).otherwise(zero))
-    u = F.size(F.filter(vals, lambda v: v.isNull())).cast("double")
+    start = F.struct(zero.alias("s"), zero.alias("p"), zero.alias("n"), zero.alias("u"))
+
+    def step(acc: Column, t: Column) -> Column:
+        v = F.try_element_at(lex, t)
+        return F.struct(
+            (acc["s"] + F.coalesce(v, zero)).alias("s"),
+            (acc["p"] + F.when(v > 0, v).otherwise(zero)).alias("p"),
+            (acc["n"] + F.when(v < 0, -v).otherwise(zero)).alias("n"),
+            (acc["u"] + F.when(v.isNull(), F.lit(1.0)).otherwise(zero)).alias("u"),
+        )
+
+    acc = F.aggregate(tokens_col, start, step)
+    s, p, n, u = acc["s"], acc["p"], acc["n"], acc["u"]
     total = p + n + u
 
     def share(part: Column) -> Column:

@@ -44,7 +44,18 @@ SCORES = ["neg", "neu", "pos", "compound"]
 
 def distinct_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts with repeated deliveries removed (rows equal in tweet_id are copies)."""
-    return spread(read_table(spark, base_dir, "posts")).dropDuplicates(["tweet_id"])
+    return read_table(spark, base_dir, "posts").dropDuplicates(["tweet_id"])
+
+
+def scored_distinct_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct posts with their sentiment.
+
+    Bodies are scored before the repeats are dropped: the scoring is the
+    CPU-heavy step and runs spread over all task slots right after the scan,
+    while the de-duplicating shuffle that follows is small. Repeats are exact
+    copies, so they get the same scores.
+    """
+    return score_posts(spread(read_table(spark, base_dir, "posts"))).dropDuplicates(["tweet_id"])
 
 
 def ticker_links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -60,13 +71,13 @@ def score_posts(posts: DataFrame, text: str = "body") -> DataFrame:
 
 def post_sentiment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lexicon sentiment of each distinct post."""
-    scored = score_posts(distinct_posts(spark, base_dir).select("tweet_id", "body"))
+    scored = scored_distinct_posts(spark, base_dir)
     return scored.select("tweet_id", *[F.col(f"sentiment.{s}").alias(s) for s in SCORES])
 
 
 def daily_ticker_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Engagement-weighted daily sentiment sums and means per ticker."""
-    posts = score_posts(distinct_posts(spark, base_dir)).select(
+    posts = scored_distinct_posts(spark, base_dir).select(
         "tweet_id",
         utc_day("post_date").alias("day"),
         (1 + F.col("comment_num") + F.col("retweet_num") + F.col("like_num")).alias("engagement"),
