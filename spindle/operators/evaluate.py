@@ -72,18 +72,18 @@ def roc_curve(spark: SparkSession, df: DataFrame, label: str, score: str, bucket
         (F.col("__op") + F.sum("pos").over(within)).alias("tp"),
         (F.col("__oq") + F.sum("neg").over(within)).alias("fp"),
     )
-    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).withColumn("__k", F.lit(1))
-    cum = cum.withColumn("__k", F.lit(1)).join(totals, "__k")
-    tpr = F.when(F.col("P") > 0, F.col("tp") / F.col("P")).otherwise(0.0)
-    fpr = F.when(F.col("N") > 0, F.col("fp") / F.col("N")).otherwise(0.0)
-    prev_tpr = F.when(F.col("P") > 0, (F.col("tp") - F.col("pos")) / F.col("P")).otherwise(0.0)
-    prev_fpr = F.when(F.col("N") > 0, (F.col("fp") - F.col("neg")) / F.col("N")).otherwise(0.0)
+    totals = sizes.agg(F.sum("__p").alias("P"), F.sum("__q").alias("N")).first()
+    P, N = float(totals["P"] or 0), float(totals["N"] or 0)
+    tpr = (F.col("tp") / F.lit(P)) if P > 0 else F.lit(0.0)
+    fpr = (F.col("fp") / F.lit(N)) if N > 0 else F.lit(0.0)
+    prev_tpr = ((F.col("tp") - F.col("pos")) / F.lit(P)) if P > 0 else F.lit(0.0)
+    prev_fpr = ((F.col("fp") - F.col("neg")) / F.lit(N)) if N > 0 else F.lit(0.0)
     pts = cum.select("threshold", fpr.alias("fpr"), tpr.alias("tpr"),
                      ((fpr - prev_fpr) * (tpr + prev_tpr) / 2).alias("__area"))
-    auc = pts.agg(F.sum("__area").alias("auc")).withColumn("__k", F.lit(1))
+    auc = pts.agg(F.sum("__area")).first()[0]
     start = spark.createDataFrame([(float("inf"), 0.0, 0.0)], "threshold double, fpr double, tpr double")
-    out = pts.select("threshold", "fpr", "tpr").unionByName(start).withColumn("__k", F.lit(1))
-    return out.join(auc, "__k").select("threshold", "fpr", "tpr", "auc")
+    out = pts.select("threshold", "fpr", "tpr").unionByName(start)
+    return out.withColumn("auc", F.lit(auc).cast("double"))
 
 
 def regression_errors(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:

@@ -156,12 +156,12 @@ def aligned_closes(spark: SparkSession, base_dir: str, tickers: list[str] | None
     """Closes of all tickers side by side, only on dates every ticker traded."""
     tickers = tickers or TICKERS
     px = prices(spark, base_dir)
-    n_tickers = px.select("ticker").distinct().agg(F.count(F.lit(1)).alias("n")).withColumn("__k", F.lit(1))
+    n_tickers = px.select("ticker").distinct().count()
     wide = px.groupBy("trade_date").agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.max(F.when(F.col("ticker") == t, F.col("close"))).alias(t) for t in tickers],
-    ).withColumn("__k", F.lit(1))
-    complete = wide.join(n_tickers, "__k").where(F.col("__n") == F.col("n"))
+    )
+    complete = wide.where(F.col("__n") == n_tickers)
     for t in tickers:
         complete = complete.where(F.col(t).isNotNull())
     return complete.select("trade_date", *tickers)

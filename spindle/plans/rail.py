@@ -27,10 +27,6 @@ def rail_coordinate_repair(spark: SparkSession, base_dir: str) -> DataFrame:
     }).select(*COLUMNS)
 
 
-def _one_constant_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("__k", F.lit(1))
-
-
 def rail_station_geo_totals(spark: SparkSession, base_dir: str, year: int = 2022) -> DataFrame:
     """Passages per station of one year with valid coordinates and a 10-50 display radius."""
     r = rail_coordinate_repair(spark, base_dir).where(
@@ -40,11 +36,13 @@ def rail_station_geo_totals(spark: SparkSession, base_dir: str, year: int = 2022
         F.min("station_name").alias("station_name"), F.min("latitude").alias("latitude"),
         F.min("longitude").alias("longitude"), F.sum("passage_cnt").cast("long").alias("total"),
     )
-    span = _one_constant_row(st.agg(F.min("total").alias("lo"), F.max("total").alias("hi")))
-    radius = F.when(F.col("hi") == F.col("lo"), F.lit(10.0)).otherwise(
-        10.0 + 40.0 * (F.col("total") - F.col("lo")) / (F.col("hi") - F.col("lo"))
-    )
-    return _one_constant_row(st).join(span, "__k").select(
+    span = st.agg(F.min("total").alias("lo"), F.max("total").alias("hi")).first()
+    lo, hi = span["lo"], span["hi"]
+    if lo is None or hi == lo:
+        radius = F.lit(10.0)
+    else:
+        radius = 10.0 + 40.0 * (F.col("total") - F.lit(lo)) / F.lit(hi - lo)
+    return st.select(
         "station_number", "station_name", "latitude", "longitude", "total", radius.alias("radius")
     )
 

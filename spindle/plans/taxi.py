@@ -305,16 +305,12 @@ def borough_payment_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
 def fare_share_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of yellow trips per payment type, in percent.
 
-    The grand total is a one-row aggregate joined on a constant key, which the
-    planner broadcasts; the counts themselves are one row per payment type.
+    The grand total is the table's row count (answered from Parquet metadata).
     """
-    counts = read_table(spark, base_dir, "yellow_trips").groupBy("payment_type").agg(F.count(F.lit(1)).alias("trips"))
-    total = counts.agg(F.sum("trips").alias("all")).withColumn("__k", F.lit(1))
-    return (
-        counts.withColumn("__k", F.lit(1))
-        .join(total, "__k")
-        .select("payment_type", "trips", (F.lit(100.0) * F.col("trips") / F.col("all")).alias("pct"))
-    )
+    trips = read_table(spark, base_dir, "yellow_trips")
+    total = trips.count()
+    counts = trips.groupBy("payment_type").agg(F.count(F.lit(1)).alias("trips"))
+    return counts.select("payment_type", "trips", (F.lit(100.0) * F.col("trips") / F.lit(max(total, 1))).alias("pct"))
 
 
 def daily_fleet_fares(spark: SparkSession, base_dir: str) -> DataFrame:
