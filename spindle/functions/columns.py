@@ -91,3 +91,8 @@ def normalise_code(c: str | Column) -> Column:
 def is_ascii(c: str | Column) -> Column:
     """True when every code point of the text is in 0..127."""
     return ~col_of(c).rlike(r"[^\x00-\x7F]")
+
+
+def split_route(c: str | Column, sep: str = "-") -> Column:
+    """Route text 'A - B - C' to its stops, spaces removed."""
+    return F.split(F.regexp_replace(col_of(c), r"\s+", ""), sep)
