@@ -96,3 +96,26 @@ def is_ascii(c: str | Column) -> Column:
 def split_route(c: str | Column, sep: str = "-") -> Column:
     """Route text 'A - B - C' to its stops, spaces removed."""
     return F.split(F.regexp_replace(col_of(c), r"\s+", ""), sep)
+
+
+def parse_date(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
+    """Text date in a given pattern (e.g. 'dd/MM/yyyy'); null when it does not parse."""
+    return F.try_to_date(col_of(c), fmt)
+
+
+def row_sum(columns) -> Column:
+    """Sum across columns, nulls counted as 0."""
+    total = F.lit(0)
+    for c in columns:
+        total = total + F.coalesce(col_of(c), F.lit(0))
+    return total
+
+
+def text_lengths(c: str | Column) -> Column:
+    """struct(chars, words, spaces_plus_one) of a text."""
+    t = col_of(c)
+    words = F.size(F.filter(F.split(F.trim(t), r"\s+"), lambda w: w != ""))
+    return F.struct(
+        F.length(t).alias("chars"), words.alias("words"),
+        (F.length(t) - F.length(F.regexp_replace(t, " ", "")) + 1).alias("spaces_plus_one"),
+    )

@@ -94,3 +94,13 @@ def regression_errors(df: DataFrame, label: str, prediction: str, by: Sequence[s
         F.avg(F.abs(e) / F.abs(F.col(label))).alias("mape"),
     ]
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+
+
+def cluster_agreement(df: DataFrame, a: str, b: str) -> DataFrame:
+    """For each cluster of labelling ``a``: size, its majority cluster in ``b`` and the share in it."""
+    from spindle.operators.ranking import top_k
+
+    pairs = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
+    sizes = pairs.groupBy(a).agg(F.sum("n").alias("size"))
+    best = top_k(pairs, [a], [F.col("n").desc(), F.col(b)], 1).select(a, F.col(b).alias("match"), "n")
+    return best.join(sizes, a).select(a, "size", "match", (F.col("n") / F.col("size")).alias("agreement"))

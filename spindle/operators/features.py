@@ -73,3 +73,44 @@ def consecutive_folds(df: DataFrame, order: str, k: int, fold: str = "fold") ->
         F.lit(r) + F.floor((F.col("position") - big) / max(q, 1))
     )
     return pos.withColumn(fold, f.cast("int")).drop("position")
+
+
+def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True, limit: int = 10_000) -> DataFrame:
+    """Indicator columns '<col>_<value>' in sorted value order, without the first level."""
+    from spindle.operators.aggregate import distinct_values
+
+    out = {}
+    for c in columns:
+        values = distinct_values(df, c, limit)
+        for v in values[1:] if drop_first else values:
+            out[f"{c}_{v}"] = (F.col(c) == F.lit(v)).cast("int")
+    return df.withColumns(out)
+
+
+def label_encode(df: DataFrame, columns: Sequence[str], limit: int = 10_000) -> DataFrame:
+    """Categories to integer codes 0.. in sorted order (unseen or null values give null)."""
+    from spindle.operators.aggregate import distinct_values
+
+    out = {}
+    for c in columns:
+        values = distinct_values(df, c, limit)
+        mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
+        out[c] = F.try_element_at(mapping, F.col(c))
+    return df.withColumns(out)
+
+
+def minmax_scale(df: DataFrame, column: str, lo: float = 0.0, hi: float = 1.0, name: str | None = None) -> DataFrame:
+    """Linear rescale to [lo, hi]; a constant column gives lo."""
+    b = df.agg(F.min(column).alias("a"), F.max(column).alias("b")).first()
+    a, bmax = b["a"], b["b"]
+    if a is None or a == bmax:
+        expr = F.when(F.col(column).isNotNull(), F.lit(float(lo)))
+    else:
+        expr = F.lit(float(lo)) + (F.col(column) - F.lit(a)) * F.lit((hi - lo) / (bmax - a))
+    return df.withColumn(name or column, expr)
+
+
+def l2_normalize(columns: Sequence[str]) -> list[Column]:
+    """Each row scaled to unit length over the columns; an all-zero row stays zero."""
+    norm = F.sqrt(sum((F.coalesce(F.col(c), F.lit(0.0)) ** 2 for c in columns), F.lit(0.0)))
+    return [F.when(norm > 0, F.col(c) / norm).otherwise(F.lit(0.0)).alias(c) for c in columns]

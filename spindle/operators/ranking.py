@@ -66,3 +66,30 @@ def nearest_in_group(
         F.col("nid").alias(f"neighbor_{id_col}"),
         F.col("distance").cast("double").alias("distance"),
     )
+
+
+def argmax_with_ties(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Every row at the maximum of ``value``, overall or per group."""
+    if by:
+        w = Window.partitionBy(*by)
+        return df.withColumn("__m", F.max(value).over(w)).where(F.col(value) == F.col("__m")).drop("__m")
+    top = df.agg(F.max(value)).first()[0]
+    return df.where(F.col(value) == F.lit(top))
+
+
+def favourite_per_group(df: DataFrame, group: str, item: str, score: str) -> DataFrame:
+    """One best item per group (highest score, ties by item)."""
+    return top_k(df, [group], [F.col(score).desc(), F.col(item)], 1).drop("rank")
+
+
+def set_difference(df: DataFrame, other: DataFrame) -> DataFrame:
+    """Distinct rows of ``df`` absent from ``other``."""
+    return df.subtract(other)
+
+
+def union_all(df: DataFrame, *others: DataFrame) -> DataFrame:
+    """Concatenation by column name that keeps duplicates."""
+    out = df
+    for o in others:
+        out = out.unionByName(o, allowMissingColumns=True)
+    return out

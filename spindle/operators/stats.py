@@ -167,3 +167,51 @@ def paired_t_tests(df: DataFrame, group: str, item: str, value: str) -> DataFram
         "group_a", "group_b", F.col("n").cast("long"), "mean_diff",
         "t_stat", "df", "p_value",
     )
+
+
+def weighted_dot(df: DataFrame, u: str, v: str, weight: str, by: Sequence[str] = ()) -> DataFrame:
+    """sum(w * u * v) overall or per group."""
+    e = F.sum(F.col(weight) * F.col(u) * F.col(v)).alias("dot")
+    return df.groupBy(*by).agg(e) if by else df.agg(e)
+
+
+def least_squares_trend(df: DataFrame, x: str, y: str, by: Sequence[str], weight: str | None = None,
+                        horizon: float = 0.0) -> DataFrame:
+    """Per series: (weighted) least-squares slope and intercept, and the value at max(x) + horizon."""
+    w = F.col(weight) if weight else F.lit(1.0)
+    d = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, F.col(x).cast("double").alias("x"),
+                                                                     F.col(y).cast("double").alias("y"), w.alias("w"))
+    s = d.groupBy(*by).agg(
+        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("sx"), F.sum(F.col("w") * F.col("y")).alias("sy"),
+        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("w") * F.col("x") * F.col("y")).alias("sxy"),
+        F.max("x").alias("last_x"), F.count(F.lit(1)).alias("n"),
+    )
+    den = F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(den != 0, (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / den)
+    s = s.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("sw"))
+    return s.select(*by, "n", "slope", "intercept",
+                    (F.col("intercept") + F.col("slope") * (F.col("last_x") + horizon)).alias("forecast"))
+
+
+def normal_mle(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """Maximum-likelihood normal fit: n, mean, sigma (population) and negative log-likelihood."""
+    aggs = [F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("sigma")]
+    s = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    nll = F.when(F.col("sigma") > 0, F.col("n") * (0.5 * F.log(2 * np.pi * F.col("sigma") ** 2) + 0.5))
+    return s.withColumn("nll", nll)
+
+
+def residual_qq(df: DataFrame, label: str, prediction: str, points: int = 99) -> DataFrame:
+    """Standardised residual quantiles against standard normal quantiles."""
+    from statistics import NormalDist
+
+    probs = [(i + 1) / (points + 1) for i in range(points)]
+    r = df.select((F.col(label) - F.col(prediction)).alias("r"))
+    st = r.agg(F.avg("r").alias("m"), F.stddev_samp("r").alias("s")).first()
+    if st["s"] is None or st["s"] == 0:
+        return df.sparkSession.createDataFrame([], "p double, theoretical double, sample double")
+    qs = r.select(((F.col("r") - st["m"]) / st["s"]).alias("z")).agg(F.percentile("z", probs)).first()[0]
+    nd = NormalDist()
+    return df.sparkSession.createDataFrame(
+        [(p, nd.inv_cdf(p), float(q)) for p, q in zip(probs, qs)], "p double, theoretical double, sample double"
+    )

@@ -35,3 +35,21 @@ def test_grouped_numbers_and_coordinates(spark):
     rows = df.select(parse_grouped_number("n").alias("n"), repair_coordinate("c").alias("c")).collect()
     assert [r.n for r in rows] == [26879, 512, None]
     assert [r.c for r in rows] == [41.0422, 28.98, None]
+
+
+def test_keyed_json_feed_items_and_text(spark):
+    from spindle.sources.files import read_feed_items, read_keyed_json, read_text
+
+    d = tempfile.mkdtemp(prefix="spindle-files-")
+    # made-up feed documents for the test
+    with open(os.path.join(d, "feed.json"), "w") as f:
+        f.write('{"L1": {"location": "Ash", "population": 10.0}, "L2": {"location": "Elm"}}')
+    rows = sorted(read_keyed_json(spark, os.path.join(d, "feed.json"), "location string, population double").collect())
+    assert [(r.code, r.location, r.population) for r in rows] == [("L1", "Ash", 10.0), ("L2", "Elm", None)]
+    with open(os.path.join(d, "rss.xml"), "w") as f:
+        f.write("<rss><channel><item><title>T1</title><link>http://a/1</link></item>"
+                "<item><title>T2</title><link>http://a/2</link></item></channel></rss>")
+    assert [r.link for r in read_feed_items(spark, os.path.join(d, "rss.xml")).orderBy("link").collect()] == ["http://a/1", "http://a/2"]
+    with open(os.path.join(d, "book.txt"), "w") as f:
+        f.write("HEADER|the story|FOOTER")
+    assert read_text(spark, os.path.join(d, "book.txt"), 7, 16).first().text == "the story"
