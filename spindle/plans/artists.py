@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spindle.functions.columns import is_ascii
 from spindle.operators.features import scaling_stats, standardized
 from spindle.operators.ranking import nearest_in_group
-from spindle.session import job_path
+from spindle.session import dataset_tag, job_path
 from spindle.sources.sinks import write_table
 from spindle.sources.tables import read_table
 
@@ -81,7 +81,7 @@ def artist_tag_recommender(spark: SparkSession, base_dir: str, k: int = 5) -> Da
         labels = model.transform(data).select("mbid", "name", "listeners_lastfm", F.col("cluster").cast("int"))
     else:
         labels = data.select("mbid", "name", "listeners_lastfm", F.lit(0).cast("int").alias("cluster"))
-    labels_path = job_path(spark, "artists", "clusters")
+    labels_path = job_path(spark, "artists", dataset_tag(base_dir), "clusters")
     write_table(labels, labels_path)
     labels = spark.read.parquet(labels_path)
     recs = nearest_in_group(labels, "cluster", "mbid", "listeners_lastfm", k)
@@ -89,7 +89,7 @@ def artist_tag_recommender(spark: SparkSession, base_dir: str, k: int = 5) -> Da
     out = recs.join(labels.select("mbid", "name", "cluster"), "mbid").join(names, "neighbor_mbid").select(
         "mbid", "name", "cluster", "rank", F.col("neighbor_mbid").alias("rec_mbid"), "rec_name"
     )
-    recs_path = job_path(spark, "artists", "recommendations")
+    recs_path = job_path(spark, "artists", dataset_tag(base_dir), "recommendations")
     write_table(out, recs_path)
     return spark.read.parquet(recs_path)
 

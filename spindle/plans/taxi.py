@@ -21,7 +21,7 @@ from spindle.operators.clean import iqr_filter, resolve_columns
 from spindle.operators.joins import lookup_roles
 from spindle.operators.ranking import top_k
 from spindle.operators.stats import ols, pearson
-from spindle.session import job_path
+from spindle.session import dataset_tag, job_path
 from spindle.sources.sinks import write_partitions, write_table
 from spindle.sources.tables import read_table
 
@@ -73,7 +73,7 @@ def load_trip_fleets(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("PULocationID").alias("pu_location_id"), F.col("DOLocationID").alias("do_location_id"),
         "pu_zone", "pu_borough", "do_zone", "do_borough", "fare_amount", "tip_amount",
     )
-    path = job_path(spark, "trips")
+    path = job_path(spark, "taxi", dataset_tag(base_dir), "trips")
     write_partitions(out, path, ["fleet"])
     return spark.read.parquet(path).select(*out.columns)
 
@@ -243,7 +243,10 @@ def trip_dedup_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
         )
     )
     classified = distinct.withColumn("reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
-    clean_path, quarantine_path = job_path(spark, "yellow_clean"), job_path(spark, "yellow_quarantine")
+    clean_path, quarantine_path = (
+        job_path(spark, "taxi", dataset_tag(base_dir), "yellow_clean"),
+        job_path(spark, "taxi", dataset_tag(base_dir), "yellow_quarantine"),
+    )
     try:
         write_table(classified.where(F.col("reason").isNull()).drop("reason"), clean_path)
         write_table(classified.where(F.col("reason").isNotNull()), quarantine_path)

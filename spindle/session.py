@@ -73,3 +73,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def dataset_tag(base_dir: str) -> str:
+    """Short stable name for an input folder, so stored tables of different inputs never mix."""
+    import hashlib
+
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:10]

@@ -14,21 +14,18 @@ state store provider (RocksDB on a cluster) keeps that state on disk.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions.columns import to_cents, utc_hour_start
 from spindle.operators.clean import recode_values
 from spindle.plans.markets import TICKER_ALIASES
-from spindle.session import is_directory, job_path
+from spindle.session import dataset_tag, is_directory, job_path
 from spindle.sources.tables import SCHEMAS, table_path
 
 
 def _stream_dir(spark: SparkSession, name: str, base_dir: str) -> str:
-    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:10]
-    return job_path(spark, "streams", f"{name}-{tag}")
+    return job_path(spark, "streams", f"{name}-{dataset_tag(base_dir)}")
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
