@@ -24,6 +24,26 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, ran
     return head.withColumn(rank_col, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
 
 
+def positions_in_groups(df: DataFrame, group: str, value: str, position: str = "pos", buckets: int = 64) -> DataFrame:
+    """1-based position of each row by ``value`` inside its group, without sorting a
+    whole group in one task.
+
+    Each group's values are cut into ranges at approximate quantiles (a bounded
+    list per group); rows are numbered within (group, range) and each range adds
+    the row counts of the ranges below it. ``value`` should be unique per group.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = df.groupBy(group).agg(F.percentile_approx(value, probs, 1000).alias("__cuts"))
+    tagged = df.join(cuts, group).withColumn(
+        "__b", F.size(F.filter("__cuts", lambda c: c < F.col(value)))
+    ).drop("__cuts")
+    sizes = tagged.groupBy(group, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    below = Window.partitionBy(group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group, "__b", F.coalesce(F.sum("__n").over(below), F.lit(0)).alias("__off"))
+    within = F.row_number().over(Window.partitionBy(group, "__b").orderBy(value))
+    return tagged.join(offsets, [group, "__b"]).withColumn(position, F.col("__off") + within).drop("__b", "__off")
+
+
 def nearest_in_group(
     df: DataFrame,
     group: str,
@@ -45,9 +65,8 @@ def nearest_in_group(
     # up to k+1 smallest ids per (group, value): partial top-k before the shuffle
     w_ids = Window.partitionBy("g", "v").orderBy("id")
     firsts = base.withColumn("r", F.row_number().over(w_ids)).where(F.col("r") <= k + 1).drop("r")
-    # dense position of each distinct value inside its group
-    values = base.select("g", "v").distinct()
-    values = values.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("v")))
+    # dense position of each distinct value inside its group, computed per value range
+    values = positions_in_groups(base.select("g", "v").distinct(), "g", "v", "pos")
     offsets = values.select(
         "g", "v", F.explode(F.sequence(F.col("pos") - k, F.col("pos") + k)).alias("npos")
     )

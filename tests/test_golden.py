@@ -144,3 +144,15 @@ def test_cluster_agreement(spark):
     df = spark.createDataFrame([(0, 1), (0, 1), (0, 2), (1, 3)], "a int, b int")
     got = {r.a: (r.match, r.agreement) for r in evaluate.cluster_agreement(df, "a", "b").collect()}
     assert got[0] == (1, pytest.approx(2 / 3)) and got[1] == (3, 1.0)
+
+
+def test_positions_in_groups_match_row_number(spark):
+    from pyspark.sql import Window
+
+    rng = np.random.default_rng(3)
+    rows = [("hot", float(v)) for v in rng.permutation(3000)] + [("cold", float(v)) for v in rng.permutation(40)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = ranking.positions_in_groups(df, "g", "v", "pos", buckets=16)
+    ref = df.withColumn("ref", F.row_number().over(Window.partitionBy("g").orderBy("v")))
+    j = got.join(ref, ["g", "v"])
+    assert j.count() == 3040 and j.where(F.col("pos") != F.col("ref")).count() == 0
