@@ -215,3 +215,36 @@ def residual_qq(df: DataFrame, label: str, prediction: str, points: int = 99) ->
     return df.sparkSession.createDataFrame(
         [(p, nd.inv_cdf(p), float(q)) for p, q in zip(probs, qs)], "p double, theoretical double, sample double"
     )
+
+
+def anova_sequential(spark: SparkSession, df: DataFrame, label: str, terms: Sequence[str]) -> DataFrame:
+    """Type I (sequential) ANOVA of an OLS fit with intercept: each term's sum of squares
+    is the drop in residual sum of squares when it is added after the terms before it.
+
+    One pass computes the covariance of label and terms; every nested fit is
+    solved from that (terms+1)-sized matrix. Returns (term, df, sum_sq,
+    mean_sq, f_value, p_value), with a final 'residual' row.
+    """
+    cols = [label, *terms]
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).dropna()
+    n, _, cov = centred_moments(rows, cols)
+    tss = n * cov[0, 0]
+
+    def rss(k: int) -> float:
+        if k == 0:
+            return tss
+        cxx, cxy = cov[1:k + 1, 1:k + 1], cov[1:k + 1, 0]
+        beta = np.linalg.lstsq(cxx, cxy, rcond=None)[0]
+        return max(tss - n * float(beta @ cxy), 0.0)
+
+    steps = [rss(k) for k in range(len(terms) + 1)]
+    resid_df = n - len(terms) - 1
+    resid_ms = steps[-1] / resid_df if resid_df > 0 else float("nan")
+    out = []
+    for i, t in enumerate(terms):
+        ss = steps[i] - steps[i + 1]
+        f = ss / resid_ms if resid_ms and resid_ms > 0 else float("nan")
+        p = float(D.f_sf(f, 1, resid_df)) if np.isfinite(f) else float("nan")
+        out.append((t, 1, _f(ss), _f(ss), _f(f), _f(p)))
+    out.append(("residual", int(resid_df), _f(steps[-1]), _f(resid_ms), None, None))
+    return spark.createDataFrame(out, "term string, df int, sum_sq double, mean_sq double, f_value double, p_value double")

@@ -156,3 +156,22 @@ def test_positions_in_groups_match_row_number(spark):
     ref = df.withColumn("ref", F.row_number().over(Window.partitionBy("g").orderBy("v")))
     j = got.join(ref, ["g", "v"])
     assert j.count() == 3040 and j.where(F.col("pos") != F.col("ref")).count() == 0
+
+
+def test_sequential_anova_matches_numpy(spark):
+    rng = np.random.default_rng(5)
+    x1, x2 = rng.normal(size=200), rng.normal(size=200)
+    y = 1 + 2 * x1 + 0.5 * x1 * x2 + rng.normal(size=200)
+    df = spark.createDataFrame([(float(a), float(b), float(a * b), float(c)) for a, b, c in zip(x1, x2, y)],
+                               "x1 double, x2 double, x12 double, y double")
+    got = stats.anova_sequential(spark, df, "y", ["x1", "x2", "x12"]).toPandas().set_index("term")
+
+    def rss(cols):
+        X = np.column_stack([np.ones(200)] + cols)
+        r = y - X @ np.linalg.lstsq(X, y, rcond=None)[0]
+        return r @ r
+
+    seq = [rss([]), rss([x1]), rss([x1, x2]), rss([x1, x2, x1 * x2])]
+    assert np.allclose(got.loc[["x1", "x2", "x12"], "sum_sq"], -np.diff(seq), rtol=1e-8)
+    assert abs(got.loc["residual", "sum_sq"] - seq[-1]) < 1e-8
+    assert got.loc["x1", "p_value"] < 1e-10
