@@ -104,3 +104,21 @@ def cluster_agreement(df: DataFrame, a: str, b: str) -> DataFrame:
     sizes = pairs.groupBy(a).agg(F.sum("n").alias("size"))
     best = top_k(pairs, [a], [F.col("n").desc(), F.col(b)], 1).select(a, F.col(b).alias("match"), "n")
     return best.join(sizes, a).select(a, "size", "match", (F.col("n") / F.col("size")).alias("agreement"))
+
+
+def cross_validated_accuracy(df: DataFrame, fold: str, fit_predict, label: str = "label",
+                             prediction: str = "prediction") -> list[float]:
+    """Held-out accuracy of each fold; ``fit_predict(train, test)`` returns scored test rows."""
+    folds = sorted(r[0] for r in df.select(fold).distinct().collect())
+    out = []
+    for f in folds:
+        scored = fit_predict(df.where(F.col(fold) != f), df.where(F.col(fold) == f))
+        out.append(scored.agg(F.avg((F.col(prediction) == F.col(label)).cast("double"))).first()[0])
+    return out
+
+
+def grid_search(df: DataFrame, fold: str, grid: list[dict], make_fit_predict, label: str = "label") -> list[tuple[dict, float]]:
+    """Mean cross-validated accuracy of every parameter set, best first (ties keep grid order)."""
+    scored = [(params, float(sum(a) / len(a))) for params in grid
+              for a in [cross_validated_accuracy(df, fold, make_fit_predict(**params), label)]]
+    return sorted(scored, key=lambda t: -t[1])

@@ -114,3 +114,30 @@ def l2_normalize(columns: Sequence[str]) -> list[Column]:
     """Each row scaled to unit length over the columns; an all-zero row stays zero."""
     norm = F.sqrt(sum((F.coalesce(F.col(c), F.lit(0.0)) ** 2 for c in columns), F.lit(0.0)))
     return [F.when(norm > 0, F.col(c) / norm).otherwise(F.lit(0.0)).alias(c) for c in columns]
+
+
+def label_binarize(df: DataFrame, column: str, prefix: str = "is_", limit: int = 10_000) -> DataFrame:
+    """One 0/1 column per class in sorted order; a single column for two classes."""
+    from spindle.operators.aggregate import distinct_values
+
+    classes = distinct_values(df, column, limit)
+    chosen = classes[1:] if len(classes) == 2 else classes
+    return df.withColumns({f"{prefix}{c}": (F.col(column) == F.lit(c)).cast("int") for c in chosen})
+
+
+def cube_to_pixels(df: DataFrame, row: str, spectra: str, labels: str) -> DataFrame:
+    """Scan-line rows (row index, array of per-pixel spectra, array of labels) to one
+    labelled spectrum per pixel, in row-major order: (row, col, spectrum, label)."""
+    z = df.select(row, F.posexplode(F.arrays_zip(F.col(spectra).alias("s"), F.col(labels).alias("l"))).alias("col", "p"))
+    return z.select(row, F.col("col").cast("int"), F.col("p.s").alias("spectrum"), F.col("p.l").alias("label"))
+
+
+def flatten_samples(df: DataFrame, tensor: str, attributes: str, name: str, id_col: str = "id") -> DataFrame:
+    """Flatten each sample's nested array (e.g. height x width x channel) and take one
+    boolean attribute as a 0/1 label."""
+    flat = F.col(tensor)
+    dtype = df.schema[tensor].dataType
+    while hasattr(dtype, "elementType") and hasattr(dtype.elementType, "elementType"):
+        flat = F.flatten(flat)
+        dtype = dtype.elementType
+    return df.select(id_col, flat.alias("features"), F.col(f"{attributes}.{name}").cast("int").alias("label"))

@@ -175,3 +175,17 @@ def test_sequential_anova_matches_numpy(spark):
     assert np.allclose(got.loc[["x1", "x2", "x12"], "sum_sq"], -np.diff(seq), rtol=1e-8)
     assert abs(got.loc["residual", "sum_sq"] - seq[-1]) < 1e-8
     assert got.loc["x1", "p_value"] < 1e-10
+
+
+def test_binarize_cube_and_flatten(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, y string")
+    assert features.label_binarize(df, "y").columns == ["id", "y", "is_a", "is_b", "is_c"]
+    two = spark.createDataFrame([(1, "x"), (2, "y")], "id int, y string")
+    assert features.label_binarize(two, "y").columns == ["id", "y", "is_y"]
+    cube = spark.createDataFrame([(0, [[1.0, 2.0], [3.0, 4.0]], [5, 6])], "r int, s array<array<double>>, l array<int>")
+    px = features.cube_to_pixels(cube, "r", "s", "l").orderBy("col").collect()
+    assert [(p.col, list(p.spectrum), p.label) for p in px] == [(0, [1.0, 2.0], 5), (1, [3.0, 4.0], 6)]
+    img = spark.createDataFrame([(7, [[[1.0, 2.0], [3.0, 4.0]]], (True,))],
+                                "id int, t array<array<array<double>>>, a struct<smiling: boolean>")
+    row = features.flatten_samples(img, "t", "a", "smiling").first()
+    assert list(row.features) == [1.0, 2.0, 3.0, 4.0] and row.label == 1
