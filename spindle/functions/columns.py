@@ -14,15 +14,18 @@ def col_of(c: str | Column) -> Column:
 def hash_mod(c: str | Column, modulus: int) -> Column:
     """md5 of the value's decimal text, read as a 128-bit number, modulo ``modulus``.
 
-    Computed digit by digit (Horner's rule) so any modulus is exact. The result
-    depends only on the value, so splits and folds are stable across runs,
-    partitionings and engines.
+    The 32 hex digits are read as four 8-digit words w0..w3, and the residue is
+    sum((w_i mod m) * (16^(8*(3-i)) mod m)) mod m, which is exact for any
+    modulus below 2^31. The result depends only on the value, so splits and
+    folds are stable across runs, partitionings and engines.
     """
-    digits = F.transform(
-        F.split(F.md5(col_of(c).cast("string")), ""),
-        lambda d: F.conv(d, 16, 10).cast("long"),
-    )
-    return F.aggregate(digits, F.lit(0).cast("long"), lambda acc, d: (acc * 16 + d) % modulus).cast("int")
+    m = int(modulus)
+    h = F.md5(col_of(c).cast("string"))
+    total = F.lit(0).cast("long")
+    for i in range(4):
+        word = F.conv(F.substring(h, 8 * i + 1, 8), 16, 10).cast("long")
+        total = total + (word % m) * F.lit(pow(16, 8 * (3 - i), m)).cast("long")
+    return (total % m).cast("int")
 
 
 def utc_day(epoch_seconds: str | Column) -> Column:

@@ -189,3 +189,15 @@ def test_binarize_cube_and_flatten(spark):
                                 "id int, t array<array<array<double>>>, a struct<smiling: boolean>")
     row = features.flatten_samples(img, "t", "a", "smiling").first()
     assert list(row.features) == [1.0, 2.0, 3.0, 4.0] and row.label == 1
+
+
+def test_hash_mod_matches_python_md5(spark):
+    import hashlib
+
+    from spindle.functions.columns import hash_mod
+
+    ids = list(range(-5, 300)) + [10**15 + 7]
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    for m in (4, 5, 20, 97):
+        got = {r.id: r.h for r in df.select("id", hash_mod("id", m).alias("h")).collect()}
+        assert all(got[i] == int(hashlib.md5(str(i).encode()).hexdigest(), 16) % m for i in ids)
