@@ -2,7 +2,10 @@
 
 Each job reads its tables as file streams with declared schemas, keeps its
 progress in a checkpoint folder under the shared storage folder, and writes
-to an output table there. Running a job again resumes from the checkpoint:
+to an output table there. Aggregating jobs run in update mode: every
+micro-batch appends only the keys it changed to a change log (one partition
+per batch), and the current result is each key's latest row, so a batch
+costs what it changed, not the size of the whole result. Running a job again resumes from the checkpoint:
 files already processed are not read again, so nothing is counted twice,
 and a batch interrupted before its commit is replayed with the same input.
 
@@ -48,12 +51,24 @@ def _run_until_caught_up(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _overwrite_table(path: str):
+def _append_changes(path: str):
+    """Write the rows a micro-batch updated as the change-log partition of that batch.
+
+    Overwriting the batch's own partition makes a replayed batch (after a
+    failure before its commit) replace, not duplicate, what it wrote.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return write
 
 
+def latest_values(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Current value of every key: its row from the latest batch of the change log."""
+    log = spark.read.parquet(path)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
+
+
 def pickups_by_zone_hour(trips: DataFrame) -> DataFrame:
     """Trips and exact fare totals per pickup zone and pickup hour (stream or batch)."""
     return trips.groupBy(
@@ -66,9 +81,9 @@ def trip_pickups_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yellow trips per pickup zone and hour, updated as rows (also late ones) arrive."""
     root = _stream_dir(spark, "trip_pickups", base_dir)
     counts = pickups_by_zone_hour(read_stream(spark, base_dir, "yellow_trips"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_table(f"{root}/table"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(f"{root}/changes"))
     _run_until_caught_up(writer, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table")
+    return latest_values(spark, f"{root}/changes", ["pu_location_id", "window_start"], ["trips", "fare_total"])
 
 
 def posts_per_ticker_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -98,17 +113,6 @@ def posts_per_ticker_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _with_game_winner(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
-
-        winner = F.max("kind_winner").over(Window.partitionBy("game_id"))
-        batch.select("game_id", "period", "event_kind", "events", winner.alias("winning_team")).write.mode(
-            "overwrite"
-        ).parquet(path)
-    return write
-
-
 def game_event_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Play events per game, period and kind from a stream, with each finished game's winner."""
     root = _stream_dir(spark, "game_events", base_dir)
@@ -117,9 +121,11 @@ def game_event_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("events"),
         F.max(F.when(F.col("event_kind") == "end_game", F.col("winning_team"))).alias("kind_winner"),
     )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_with_game_winner(f"{root}/table"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_append_changes(f"{root}/changes"))
     _run_until_caught_up(writer, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/table")
+    current = latest_values(spark, f"{root}/changes", ["game_id", "period", "event_kind"], ["events", "kind_winner"])
+    winners = current.groupBy("game_id").agg(F.max("kind_winner").alias("winning_team"))
+    return current.join(winners, "game_id").select("game_id", "period", "event_kind", "events", "winning_team")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
