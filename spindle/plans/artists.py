@@ -94,7 +94,7 @@ def artist_tag_recommender(spark: SparkSession, base_dir: str, k: int = 5) -> Da
     return spark.read.parquet(recs_path)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 ARTIST_NAME_CLEANING_SQL = """
 SELECT mbid, lower(artist_mb) AS name, listeners_lastfm AS listeners FROM artists

@@ -274,7 +274,7 @@ def posts_per_ticker_hour(posts: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 def _lexicon_case(var: str) -> str:
     whens = " ".join(f"WHEN '{w}' THEN {v}::DOUBLE" for w, v in SENTIMENT_LEXICON.items())

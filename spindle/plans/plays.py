@@ -103,7 +103,7 @@ def team_conference_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return ward_two_groups(team_interaction_matrix(spark, base_dir), "team_a", "team_b", "value")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 PLAYER_ROLE_COUNTS_SQL = """
 WITH r AS (

@@ -81,7 +81,7 @@ def rail_monthly_line_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 def _repair_sql(c: str) -> str:
     t = f"trim({c})"

@@ -336,7 +336,7 @@ def fare_distance_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return fit.select("term", "coef", "std_err", "t_value", "p_value", "r_squared", "n")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB SQL
 # DuckDB statements over the raw tables (registered as views under their
 # names) that state what the jobs above return; the tests compare both.
 

@@ -128,7 +128,7 @@ def game_event_stream_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return current.join(winners, "game_id").select("game_id", "period", "event_kind", "events", "winning_team")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results in DuckDB SQL
 
 TRIP_PICKUPS_STREAM_SQL = """
 SELECT PULocationID AS pu_location_id, date_trunc('hour', tpep_pickup_datetime) AS window_start, COUNT(*) AS trips,

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare with Spark."""
+"""Comparison helpers: run DuckDB SQL in DuckDB and compare with Spark."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Artists, rail, lyrics and play-by-play jobs against reference SQL and brute force."""
+"""Artists, rail, lyrics and play-by-play jobs against DuckDB SQL and brute force."""
 
 import itertools
 

@@ -1,4 +1,4 @@
-"""Post sentiment and price jobs against reference SQL and NumPy."""
+"""Post sentiment and price jobs against DuckDB SQL and NumPy."""
 
 import numpy as np
 import pytest

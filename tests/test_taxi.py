@@ -1,4 +1,4 @@
-"""Taxi jobs against their reference SQL, plus invariants."""
+"""Taxi jobs against their DuckDB SQL, plus invariants."""
 
 import pytest
 from pyspark.sql import functions as F
