@@ -107,3 +107,14 @@ def test_lyrics_models(spark, sf01):
 def test_team_groups(spark, sf01):
     g = pl.team_conference_clusters(spark, sf01).toPandas()
     assert set(g.group) == {0, 1}
+
+
+@pytest.mark.parametrize("job", [ar.nearest_listener_artists, pl.player_interaction_pairs, rl.rail_age_station_distribution])
+def test_results_do_not_depend_on_partitioning(spark, sf01, job):
+    a = job(spark, sf01).toPandas()
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = job(spark, sf01).toPandas()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert_same_rows(a, b)
