@@ -512,7 +512,11 @@ FROM t GROUP BY 1, 2
 # ---------------------------------------------------------------- demand model
 
 def hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Yellow trips per pickup hour of March 2023 with calendar and trip-condition features."""
+    """Yellow trips per pickup hour of March 2023 with calendar and trip-condition features.
+
+    Columns: hour_start, demand (trips), mean_distance, mean_passengers, hour (0-23)
+    and weekday (1 = Sunday ... 7 = Saturday).
+    """
     trips = read_table(spark, base_dir, "yellow_trips").where(
         (F.col("tpep_pickup_datetime") >= F.lit("2023-03-01").cast("timestamp_ntz"))
         & (F.col("tpep_pickup_datetime") < F.lit("2023-04-01").cast("timestamp_ntz"))
@@ -574,3 +578,14 @@ def hourly_demand_regression(spark: SparkSession, base_dir: str, alpha: float =
         rows,
         "model string, features int, train_r2 double, test_r2 double, test_rmse double, test_mape double, feature_list string",
     )
+
+
+HOURLY_DEMAND_SQL = """
+SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, CAST(COUNT(*) AS DOUBLE) AS demand,
+       AVG(trip_distance) AS mean_distance, AVG(passenger_count) AS mean_passengers,
+       CAST(hour(date_trunc('hour', tpep_pickup_datetime)) AS INTEGER) AS hour,
+       CAST(dayofweek(date_trunc('hour', tpep_pickup_datetime)) + 1 AS INTEGER) AS weekday
+FROM yellow_trips
+WHERE tpep_pickup_datetime >= TIMESTAMP '2023-03-01' AND tpep_pickup_datetime < TIMESTAMP '2023-04-01'
+GROUP BY 1
+"""

@@ -23,6 +23,7 @@ CASES = [
     (taxi.fare_share_by_payment, taxi.FARE_SHARE_BY_PAYMENT_SQL),
     (taxi.daily_fleet_fares, taxi.DAILY_FLEET_FARES_SQL),
     (taxi.load_trip_fleets, taxi.LOAD_TRIP_FLEETS_SQL),
+    (taxi.hourly_demand, taxi.HOURLY_DEMAND_SQL),
 ]
 
 
