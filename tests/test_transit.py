@@ -53,3 +53,20 @@ def test_keyed_json_feed_items_and_text(spark):
     with open(os.path.join(d, "book.txt"), "w") as f:
         f.write("HEADER|the story|FOOTER")
     assert read_text(spark, os.path.join(d, "book.txt"), 7, 16).first().text == "the story"
+
+
+def test_partition_overwrite_and_collection_round_trip(spark):
+    from spindle.sources.files import read_collection
+    from spindle.sources.sinks import write_partitions
+
+    d = tempfile.mkdtemp(prefix="spindle-sink-")
+    path = os.path.join(d, "events")
+    day1 = spark.createDataFrame([(1, "a", "2024-01-01"), (2, "b", "2024-01-02")], "id int, v string, day string")
+    write_partitions(day1, path, ["day"], fmt="json")
+    again = spark.createDataFrame([(3, "c", "2024-01-02")], "id int, v string, day string")
+    write_partitions(again, path, ["day"], fmt="json")
+    write_partitions(again, path, ["day"], fmt="json")
+    rows = sorted((r.id, str(r.day)) for r in read_collection(spark, path, "json").collect())
+    assert rows == [(1, "2024-01-01"), (3, "2024-01-02")]
+    only = read_collection(spark, path, "json", where="id = 3").collect()
+    assert [r.v for r in only] == ["c"]
