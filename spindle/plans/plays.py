@@ -7,8 +7,6 @@ each play into its role pairs and grouping, so the work is linear in plays.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
