@@ -87,11 +87,11 @@ def roc_curve(spark: SparkSession, df: DataFrame, label: str, score: str, bucket
 
 
 def regression_errors(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
-    """n, RMSE, MAE and MAPE per group."""
+    """n, RMSE, MAE and MAPE per group; rows whose true value is 0 have no percentage error."""
     e = F.col(label) - F.col(prediction)
     aggs = [
         F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
-        F.avg(F.abs(e) / F.abs(F.col(label))).alias("mape"),
+        F.avg(F.try_divide(F.abs(e), F.abs(F.col(label)))).alias("mape"),
     ]
     return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
 

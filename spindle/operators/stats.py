@@ -142,12 +142,20 @@ def _f(x) -> float | None:
     return None if not np.isfinite(x) else x
 
 
+def group_pairs(df: DataFrame, group: str, a: str, b: str) -> DataFrame:
+    """Every ordered pair of the values of ``group``, each with itself included: the
+    rows of a result that has one row per pair, whether or not the two share any data."""
+    names = df.select(group).where(F.col(group).isNotNull()).distinct()
+    one = F.lit(1).alias("__one")
+    return names.select(F.col(group).alias(a), one).join(names.select(F.col(group).alias(b), one), "__one").drop("__one")
+
+
 def paired_t_tests(df: DataFrame, group: str, item: str, value: str) -> DataFrame:
     """Paired t-test for every two groups over the items both groups have.
 
     ``df`` holds one row per (group, item) with a value. Pairs are built per
     item with group_a < group_b, so work grows with items times the (small,
-    fixed) number of group pairs. Returns (group_a, group_b, n, mean_diff,
+    fixed) number of group pairs; pairs without a common item have n = 0. Returns (group_a, group_b, n, mean_diff,
     t_stat, df, p_value); null where n < 2 or the differences are constant.
     """
     a = df.select(F.col(group).alias("group_a"), F.col(item).alias("__item"), F.col(value).alias("va"))
@@ -157,6 +165,8 @@ def paired_t_tests(df: DataFrame, group: str, item: str, value: str) -> DataFram
     s = d.groupBy("group_a", "group_b").agg(
         F.count("d").alias("n"), F.avg("d").alias("mean_diff"), F.stddev_samp("d").alias("sd")
     )
+    every = group_pairs(df, group, "group_a", "group_b").where("group_a < group_b")
+    s = every.join(s, ["group_a", "group_b"], "left").fillna(0, ["n"])
     t = F.when((F.col("n") >= 2) & (F.col("sd") > 0), F.col("mean_diff") / (F.col("sd") / F.sqrt("n")))
     s = s.withColumn("t_stat", t).withColumn("df", F.when(F.col("n") >= 2, F.col("n") - 1).cast("long"))
     s = s.withColumn(

@@ -9,7 +9,7 @@ artist of its country or cluster.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +23,7 @@ from spindle.sources.tables import read_table
 MIN_LISTENERS = 10_000
 MIN_TAG_WORDS = 3
 CLUSTERS = 8
+TAG_FEATURES = 4096
 
 
 def distinct_artists(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def artist_name_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tag_list(c: str, sep: str = ";") -> F.Column:
     """Distinct trimmed, lower-cased, non-empty tags of a separated list."""
-    parts = F.transform(F.split(F.coalesce(F.col(c), F.lit("")), sep), lambda t: F.lower(F.trim(t)))
+    parts = F.transform(F.split(F.coalesce(F.col(c), F.lit("")), sep), lambda t: F.lower(F.regexp_replace(t, r"^\s+|\s+$", "")))
     return F.array_distinct(F.filter(parts, lambda t: t != ""))
 
 
@@ -56,31 +57,34 @@ def nearest_listener_artists(spark: SparkSession, base_dir: str, k: int = 5) ->
     return nearest_in_group(a, "country_mb", "mbid", "listeners_lastfm", k)
 
 
-def tag_word_count(c: str) -> F.Column:
-    """Whitespace-separated words of a tag list, separators ignored."""
-    words = F.split(F.trim(F.regexp_replace(F.coalesce(F.col(c), F.lit("")), r"[;\s]+", " ")), " ")
-    return F.size(F.filter(words, lambda w: w != ""))
+def tag_words(c: str) -> F.Column:
+    """Whitespace-separated lower-case words of a tag list, separators ignored."""
+    words = F.split(F.lower(F.coalesce(F.col(c), F.lit(""))), r"[;\s]+")
+    return F.filter(words, lambda w: w != "")
 
 
 def artist_tag_recommender(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """Cluster well-known artists by tag words and popularity; recommend k per artist."""
+    """Cluster well-known artists by the words of their tags and popularity; recommend k per artist.
+
+    An artist's features are the counts of its tag words, hashed to a fixed width
+    that no number of tags outgrows, and its scaled log listeners.
+    """
     a = distinct_artists(spark, base_dir).select(
-        "mbid", F.lower("artist_mb").alias("name"), "listeners_lastfm", tag_word_count("tags_lastfm").alias("tag_words")
+        "mbid", F.lower("artist_mb").alias("name"), "listeners_lastfm", tag_words("tags_lastfm").alias("tag_words")
     )
     eligible = a.where(
         F.col("name").isNotNull() & is_ascii("name") & (F.col("listeners_lastfm") >= MIN_LISTENERS)
-        & (F.col("tag_words") >= MIN_TAG_WORDS)
+        & (F.size("tag_words") >= MIN_TAG_WORDS)
     ).withColumn("log_listeners", F.log1p("listeners_lastfm"))
-    stats = scaling_stats(eligible, ["tag_words", "log_listeners"])
-    feats = eligible.withColumns({f"z_{c}": standardized(c, stats) for c in ["tag_words", "log_listeners"]})
-    data = VectorAssembler(inputCols=["z_tag_words", "z_log_listeners"], outputCol="features").transform(feats)
-    # as many clusters as requested, unless there are fewer distinct points than that
-    k_eff = min(CLUSTERS, feats.select("z_tag_words", "z_log_listeners").distinct().limit(CLUSTERS).count())
-    if k_eff >= 2:
-        model = KMeans(k=k_eff, seed=17, maxIter=100, featuresCol="features", predictionCol="cluster").fit(data)
-        labels = model.transform(data).select("mbid", "name", "listeners_lastfm", F.col("cluster").cast("int"))
+    stats = scaling_stats(eligible, ["log_listeners"])
+    scaled = eligible.withColumn("popularity", F.coalesce(standardized("log_listeners", stats), F.lit(0.0)))
+    counted = HashingTF(numFeatures=TAG_FEATURES, inputCol="tag_words", outputCol="tag_counts").transform(scaled)
+    data = VectorAssembler(inputCols=["tag_counts", "popularity"], outputCol="features").transform(counted)
+    if data.isEmpty():
+        labels = data.select("mbid", "name", "listeners_lastfm", F.lit(0).alias("cluster"))
     else:
-        labels = data.select("mbid", "name", "listeners_lastfm", F.lit(0).cast("int").alias("cluster"))
+        model = KMeans(k=CLUSTERS, seed=17, maxIter=100, featuresCol="features", predictionCol="cluster").fit(data)
+        labels = model.transform(data).select("mbid", "name", "listeners_lastfm", F.col("cluster").cast("int"))
     labels_path = job_path(spark, "artists", dataset_tag(base_dir), "clusters")
     write_table(labels, labels_path)
     labels = spark.read.parquet(labels_path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spindle.functions.columns import closed_higher, utc_day, utc_hour_start
 from spindle.operators.clean import recode_values
-from spindle.operators.stats import ols, pearson, t_quantile_udf
+from spindle.operators.stats import group_pairs, ols, pearson, t_quantile_udf
 from spindle.operators.text import LETTER_RUNS, letters_only, lexicon_scores, tokens, without_stopwords
 from spindle.operators.timeseries import (
     chronological_blocks,
@@ -113,12 +113,15 @@ def sentiment_price_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_direction_prediction(spark: SparkSession, base_dir: str, test_start: str = "2019-10-01") -> DataFrame:
-    """Predict whether the next trading row closes above its open (time split)."""
+    """Predict whether a ticker's next session closes above its open (time split).
+
+    The next session is the next row of the price table, with or without posts.
+    """
     feats = sentiment_price_features(spark, base_dir)
     px = prices(spark, base_dir).select("ticker", F.col("trade_date").alias("day"), "open", "close")
+    px = px.withColumn("up", F.coalesce(closed_higher("open", "close"), F.lit(0)))
+    px = px.withColumn("label", lead_value("up", "ticker", "day")).where(F.col("label").isNotNull())
     rows = feats.drop("close").join(px, ["ticker", "day"])
-    rows = rows.withColumn("up", closed_higher("open", "close"))
-    rows = rows.withColumn("label", lead_value("up", "ticker", "day")).where(F.col("label").isNotNull())
     rows = rows.where(F.col("sma5").isNotNull())
     features = ["close", "posts", "m_compound", "sma5", "ewm5", "ewm15", "macd", "up"]
     rows = rows.select("ticker", "day", F.col("label").cast("int"), *[F.col(c).cast("double") for c in features])
@@ -176,16 +179,19 @@ def _ranked(df: DataFrame, value: str, by: list[str]) -> DataFrame:
 
 def return_correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson and Spearman correlation of daily log returns for every ticker pair."""
-    r = ticker_log_returns(spark, base_dir).where(F.col("log_return").isNotNull())
+    returns = ticker_log_returns(spark, base_dir)
+    every = group_pairs(returns, "ticker", "ticker_a", "ticker_b")
+    r = returns.where(F.col("log_return").isNotNull())
     a = r.select(F.col("ticker").alias("ticker_a"), "trade_date", F.col("log_return").alias("ra"))
     b = r.select(F.col("ticker").alias("ticker_b"), "trade_date", F.col("log_return").alias("rb"))
     pairs = a.join(b, "trade_date")
     pairs = _ranked(_ranked(pairs, "ra", ["ticker_a", "ticker_b"]), "rb", ["ticker_a", "ticker_b"])
-    return pairs.groupBy("ticker_a", "ticker_b").agg(
+    found = pairs.groupBy("ticker_a", "ticker_b").agg(
         F.count(F.lit(1)).alias("n"),
         pearson("ra", "rb").alias("pearson"),
         pearson("ra_rank", "rb_rank").alias("spearman"),
     )
+    return every.join(found, ["ticker_a", "ticker_b"], "left").fillna(0, ["n"])
 
 
 def close_on_opens_ols(spark: SparkSession, base_dir: str, target: str = "QXRA") -> DataFrame:

@@ -511,16 +511,18 @@ FROM t GROUP BY 1, 2
 
 # ---------------------------------------------------------------- demand model
 
-def hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Yellow trips per pickup hour of March 2023 with calendar and trip-condition features.
+def hourly_demand(spark: SparkSession, base_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Yellow trips per pickup hour with calendar and trip-condition features, of all
+    trips or of those from ``start`` to before ``end`` (ISO dates).
 
     Columns: hour_start, demand (trips), mean_distance, mean_passengers, hour (0-23)
     and weekday (1 = Sunday ... 7 = Saturday).
     """
-    trips = read_table(spark, base_dir, "yellow_trips").where(
-        (F.col("tpep_pickup_datetime") >= F.lit("2023-03-01").cast("timestamp_ntz"))
-        & (F.col("tpep_pickup_datetime") < F.lit("2023-04-01").cast("timestamp_ntz"))
-    )
+    trips = read_table(spark, base_dir, "yellow_trips").where(F.col("tpep_pickup_datetime").isNotNull())
+    if start:
+        trips = trips.where(F.col("tpep_pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
+    if end:
+        trips = trips.where(F.col("tpep_pickup_datetime") < F.lit(end).cast("timestamp_ntz"))
     return trips.groupBy(F.date_trunc("hour", "tpep_pickup_datetime").alias("hour_start")).agg(
         F.count(F.lit(1)).cast("double").alias("demand"),
         F.avg("trip_distance").alias("mean_distance"),
@@ -531,27 +533,50 @@ def hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
+def bike_rental_regression(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Linear models of bikes rented per hour on weather and calendar, by ``compare_linear_models``.
+
+    Only functioning days count. The dew point follows temperature and humidity and is left out.
+    """
+    day = F.try_to_timestamp("date", F.lit("d/M/yyyy"))
+    rentals = read_table(spark, base_dir, "bike_rentals").where("functioning_day = 'Yes'").select(
+        F.col("rental_id").alias("id"), F.col("rented_bike_count").cast("double").alias("demand"), "hour",
+        F.dayofweek(day).alias("weekday"), *[F.col(c).cast("double").alias(c) for c in WEATHER],
+        (F.col("holiday") == "Holiday").cast("double").alias("is_holiday"),
+        *[(F.col("seasons") == s).cast("double").alias(s.lower()) for s in ("Spring", "Summer", "Autumn")],
+    )
+    return compare_linear_models(spark, rentals, [*WEATHER, "is_holiday", "spring", "summer", "autumn"], alpha)
+
+
+WEATHER = ["temperature", "humidity", "wind_speed", "visibility", "solar_radiation", "rainfall", "snowfall"]
+
+
 def hourly_demand_regression(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:
-    """Raw, standardised and p-value-pruned linear models of hourly trip demand.
+    """Linear models of taxi trips per hour on trip conditions and calendar, by ``compare_linear_models``."""
+    data = hourly_demand(spark, base_dir).withColumn("id", F.col("hour_start").cast("string"))
+    return compare_linear_models(spark, data, ["mean_distance", "mean_passengers"], alpha)
+
+
+def compare_linear_models(spark: SparkSession, data: DataFrame, numeric: list[str], alpha: float) -> DataFrame:
+    """Raw, standardised and p-value-pruned linear models of the column ``demand``.
 
-    Cleaning drops hours whose demand lies outside 1.5 IQR; hour of day and
-    weekday are one-hot encoded without their first level; a seeded hash of
-    the hour splits 75/25. The standardised model uses training means and
-    deviations; the pruned model refits without features whose p-value is
-    above ``alpha``. Errors are reported in trips per hour on the test hours.
+    Cleaning drops rows whose demand lies outside 1.5 IQR; ``hour`` and
+    ``weekday`` are one-hot encoded without their first level; a hash of ``id``
+    splits 75/25. The standardised model uses training means and deviations; the
+    pruned model refits without features whose p-value is above ``alpha``. Errors
+    are in units of demand on the test rows.
     """
     from spindle.operators.evaluate import regression_errors
     from spindle.operators.features import scaling_stats, standardized
     from spindle.functions.columns import hash_mod
 
-    data = iqr_filter(hourly_demand(spark, base_dir), ["demand"]).dropna()
+    data = iqr_filter(data, ["demand"]).dropna()
     dummies = {f"hour_{h}": (F.col("hour") == h).cast("double") for h in range(1, 24)}
     dummies.update({f"weekday_{d}": (F.col("weekday") == d).cast("double") for d in range(2, 8)})
-    # the hourly table is small and read by every fit below: keep it
+    # every fit below reads these few columns: keep them
     data = data.withColumns(dummies).persist(StorageLevel.MEMORY_AND_DISK)
-    numeric = ["mean_distance", "mean_passengers"]
     features = [*numeric, *dummies]
-    is_test = hash_mod(F.col("hour_start").cast("string"), 4) == 0
+    is_test = hash_mod("id", 4) == 0
     train, test = data.where(~is_test), data.where(is_test)
     stats = scaling_stats(train, features)
     z = {c: standardized(c, stats) for c in features}
@@ -586,6 +611,6 @@ SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, CAST(COUNT(*) AS
        CAST(hour(date_trunc('hour', tpep_pickup_datetime)) AS INTEGER) AS hour,
        CAST(dayofweek(date_trunc('hour', tpep_pickup_datetime)) + 1 AS INTEGER) AS weekday
 FROM yellow_trips
-WHERE tpep_pickup_datetime >= TIMESTAMP '2023-03-01' AND tpep_pickup_datetime < TIMESTAMP '2023-04-01'
+WHERE tpep_pickup_datetime IS NOT NULL
 GROUP BY 1
 """

@@ -1,4 +1,4 @@
-"""Station totals from landed placemark and route files.
+"""Station totals from ferry routes and map placemarks.
 
 Routes arrive as delimited text: a route names its stops separated by '-',
 and its trip count uses '.' as a thousands separator ('26.879' is 26879).
@@ -8,26 +8,37 @@ located from KML placemarks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindle.functions.columns import parse_grouped_number, split_route
 from spindle.operators.aggregate import membership_totals
-from spindle.sources.files import read_delimited, read_placemarks
+from spindle.sources.files import PLACEMARK_SCHEMA, placemark_positions, read_delimited, read_placemarks
+from spindle.sources.tables import read_table
 
 ROUTE_SCHEMA = "year int, route string, trip_count string"
+FOLDER_SCHEMA = f"Document struct<Folder: struct<Placemark: array<struct<{PLACEMARK_SCHEMA}>>>>"
 
 
 def station_totals(placemarks: DataFrame, routes: DataFrame) -> DataFrame:
     """(station, latitude, longitude, total, busiest) from placemarks and routes."""
     r = routes.select(split_route("route").alias("stops"), parse_grouped_number("trip_count").alias("trips"))
     totals = membership_totals(r.where(F.col("trips").isNotNull()), "stops", "trips", "station")
-    named = totals.join(
-        placemarks.select(F.regexp_replace("name", r"\s+", "").alias("station"), "latitude", "longitude"),
-        "station", "left",
+    # Map files can name a station more than once; one of its positions is enough.
+    places = placemarks.groupBy(F.regexp_replace("name", r"\s+", "").alias("station")).agg(
+        F.min(F.struct("latitude", "longitude")).alias("place")
     )
-    top = F.max("total").over(Window.partitionBy(F.lit(0)))
-    return named.select("station", "latitude", "longitude", F.col("total").cast("long"), (F.col("total") == top).alias("busiest"))
+    top = totals.agg(F.max("total")).first()[0]
+    return totals.join(places, "station", "left").select(
+        "station", "place.latitude", "place.longitude", F.col("total").cast("long"), (F.col("total") == F.lit(top)).alias("busiest")
+    )
+
+
+def ferry_station_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips per ferry station over all routes that stop there, with its position on the map."""
+    folders = read_table(spark, base_dir, "ferries")
+    marks = folders.select(F.explode(F.from_xml("kml", FOLDER_SCHEMA)["Document"]["Folder"]["Placemark"]).alias("p")).select("p.*")
+    return station_totals(placemark_positions(marks), folders.select(F.inline("routes")))
 
 
 def ferry_station_totals_from_files(spark: SparkSession, placemark_path: str, route_path: str,

@@ -47,6 +47,8 @@ def storage_dir(spark: SparkSession) -> str:
         if configured:
             spark.conf.set(STORAGE_KEY, configured)
             return configured
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"Set {STORAGE_KEY} or spark.checkpoint.dir to a folder that all executors share")
         local = tempfile.mkdtemp(prefix="spindle-")
         spark.sparkContext.setCheckpointDir(os.path.join(local, "_checkpoints"))
         spark.conf.set(STORAGE_KEY, local)

@@ -55,6 +55,14 @@ LOYALTY_MEMBERS = (
 )
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
+FERRIES = "folder_id bigint, kml string, routes array<struct<year: int, route: string, trip_count: string>>"
+BIKE_RENTALS = (
+    "rental_id bigint, date string, rented_bike_count bigint, hour int, temperature double, humidity bigint, "
+    "wind_speed double, visibility bigint, dew_point double, solar_radiation double, rainfall double, "
+    "snowfall double, seasons string, holiday string, functioning_day string"
+)
+COMPLAINTS = "complaint_id bigint, product string, issue string, timely_response string, narrative string"
+LEXICON = "entry string, lemma string, label string"
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 
 SCHEMAS = {
@@ -73,6 +81,10 @@ SCHEMAS = {
     "documents": DOCUMENTS,
     "pages": PAGES,
     "embeddings": EMBEDDINGS,
+    "ferries": FERRIES,
+    "bike_rentals": BIKE_RENTALS,
+    "complaints": COMPLAINTS,
+    "lexicon": LEXICON,
 }
 
 

@@ -4,7 +4,6 @@ import numpy as np
 
 from spindle.plans import documents as d
 from spindle.plans import rail, taxi
-from tests.helpers import duck
 
 
 def test_growth_site_is_best_rectangle_by_brute_force(spark, sf01):
@@ -32,20 +31,37 @@ def test_demand_models(spark, sf01):
     assert abs(out.loc["raw", "test_rmse"] - out.loc["standardised", "test_rmse"]) < 1e-6
 
 
-def test_quality_network_laws(spark, sf01):
-    out = d.document_quality_network(spark, sf01).toPandas()
-    assert out.prediction.isin([0, 1]).all() and out.doc_id.is_unique
+def test_rental_models(spark, sf01):
+    out = taxi.bike_rental_regression(spark, sf01).toPandas().set_index("model")
+    assert abs(out.loc["raw", "test_rmse"] - out.loc["standardised", "test_rmse"]) < 1e-6
+    assert out.loc["raw", "test_r2"] > 0 and out.loc["pruned", "features"] <= out.loc["raw", "features"]
 
 
-def test_entities_in_first_seen_order(spark, sf01):
-    ents = d.named_entities(spark, sf01).toPandas()
-    docs = duck(sf01, "SELECT doc_id, text FROM documents").set_index("doc_id").text
-    import re
+def test_complaint_network_laws(spark, sf01):
+    out = d.complaint_response_network(spark, sf01).toPandas()
+    assert out.prediction.isin([0, 1]).all() and out.complaint_id.is_unique
+
+
+# made-up names and complaints for the test
+LEXICON = [("Oslo", None, "GPE"), ("Oslo Trust Bank", None, "ORG"), ("Ann Lee", None, "PERSON"), ("mice", "mouse", None)]
 
-    for doc_id, g in list(ents.groupby("doc_id"))[:30]:
-        words = re.findall(r"[^\W\d_]+", docs[doc_id])
-        firsts = [words.index(e) for e in g.sort_values("mention_no").entity]
-        assert firsts == sorted(firsts)
+
+def test_longer_names_cover_shorter_ones_and_come_in_order(spark):
+    texts = spark.createDataFrame(
+        [(1, "Ann Lee's visit to Oslo Trust Bank, Oslo. Ann Lee"), (2, None), (3, "")], "doc_id long, text string"
+    )
+    lexicon = spark.createDataFrame(LEXICON, "entry string, lemma string, label string")
+    found = sorted(d.name_mentions(texts, lexicon, ["doc_id"]).select("start", "name", "label").collect())
+    assert [tuple(r) for r in found] == [
+        (1, "Ann Lee", "PERSON"), (5, "Oslo Trust Bank", "ORG"), (8, "Oslo", "GPE"), (9, "Ann Lee", "PERSON"),
+    ]
+
+
+def test_entities_are_numbered_and_labelled(spark, sf01):
+    ents = d.named_entities(spark, sf01).toPandas()
+    assert set(ents.label) == {"PERSON", "ORG", "GPE", "FAC"}
+    assert not ents.duplicated(["complaint_id", "entity"]).any()
+    assert (ents.groupby("complaint_id").mention_no.max() == ents.groupby("complaint_id").size()).all()
 
 
 def test_cooccurrence_counts_sentences(spark, sf01):
