@@ -27,7 +27,9 @@ DOCS_PER_TASK = 100_000
 #: Documents that a task packs from the longest to the shortest.
 DOCS_PER_RUN = 10_000
 #: Encoded words that a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 900_000
+#: Stems of words that it remembers besides.
+REMEMBERED_STEMS = 300_000
 
 
 class BestFit:
@@ -119,7 +121,9 @@ class WordEncoder:
         """Ids of each text as little-endian 32-bit numbers, ``end_id`` last."""
         split = [t.split() for t in texts]
         if len(self.known) > REMEMBERED:
-            self.known, self.units = {}, {"": b""}
+            self.known = {}
+        if len(self.units) > REMEMBERED_STEMS:
+            self.units = {"": b""}
         self._learn({w for words in split for w in words if w not in self.known})
         end = end_id.to_bytes(4, "little")
         return [b"".join(map(self.known.__getitem__, words)) + end for words in split]

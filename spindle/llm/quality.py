@@ -27,6 +27,8 @@ from spindle.session import job_path
 MIN_WORDS, MAX_REPEATED = 50, 50
 #: Good documents that all rules together may reject in a stratum, and the chance to be wrong about it.
 RISK, ERROR = 0.04, 0.05
+#: Poor documents that a cutoff must reject to be worth one good document.
+WORTH = 10
 
 SYMBOLS, CAPITALS = b"#*$%&|<>", bytes(range(65, 91))
 
@@ -34,8 +36,8 @@ SYMBOLS, CAPITALS = b"#*$%&|<>", bytes(range(65, 91))
 RULES = {
     "symbols_per_word": ("n_symbols / n_words", 0.02),
     "capitals_per_char": ("n_capitals / word_chars", 0.02),
-    "duplicate_lines": ("n_dup_lines / n_lines", 0.02),
     "repeated_words": ("n_repeat_words / n_words", 0.02),
+    "duplicate_lines": ("n_dup_lines / n_lines", 0.02),
 }
 LEVELS = 50
 MEASURES = [
@@ -93,20 +95,21 @@ def rejects_at_most(rejected: np.ndarray, total: int, risk: float) -> np.ndarray
     return np.where(rejected >= total, 1.0, tail)
 
 
-def choose_cutoff(good: np.ndarray, poor: np.ndarray, risk: float, error: float) -> int | None:
+def choose_cutoff(good: np.ndarray, left_good: np.ndarray, left_poor: np.ndarray, risk: float, error: float) -> int | None:
     """The level above which to reject, from documents counted by level.
 
-    Of the safe cutoffs, the one that best separates poor from good documents; the
-    most lenient of equals, and none if no safe cutoff rejects a poor document.
+    ``good`` counts all good documents and decides which cutoffs are safe. Of these,
+    the one is taken that best separates the poor from the good among the documents
+    that no other rule rejects yet; the most lenient of equals, and none if there is
+    nothing to gain.
     """
-    over_good = good.sum() - np.cumsum(good)
-    over_poor = poor.sum() - np.cumsum(poor)
+    over_good, left_over, over_poor = (x.sum() - np.cumsum(x) for x in (good, left_good, left_poor))
     best, gain = None, 0.0
     for level in range(LEVELS - 1, -1, -1):
         if rejects_at_most(over_good[level], int(good.sum()), risk) > error:
             break
-        now = over_poor[level] / max(poor.sum(), 1) - over_good[level] / max(good.sum(), 1)
-        if now > gain + 1e-12:
+        now = over_poor[level] - WORTH * left_over[level]
+        if now > gain:
             best, gain = level, now
     return best
 
@@ -118,26 +121,29 @@ def fit_cutoffs(counted: DataFrame, labels: DataFrame, stratum: str = "lang", do
     (1 good, 0 poor; others are ignored). Labelled documents that the base rules
     reject say nothing about these rules and are left out. A null stratum is one of
     its own. The table is written to shared storage, so its size is known to later
-    joins.
+    joins. A stratum's table has a row for every combination of levels that occurs, at
+    most 51 to the power of the number of rules and mostly a few hundred.
     """
     spark = counted.sparkSession
     known = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").alias("__id")).agg(F.min("quality").alias("quality"))
-    levels = F.array(*[F.struct(F.lit(rule).alias("rule"), _level(rule).alias("level")) for rule in RULES])
     counts = checkpointed(
         counted.where(~F.col("base_failed"))
-        .select(F.col(doc_id).alias("__id"), F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), F.inline(levels))
+        .select(F.col(doc_id).alias("__id"), F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), *[_level(r).alias(r) for r in RULES])
         .join(known, "__id")
-        .groupBy("stratum", "rule", "level")
+        .groupBy("stratum", *RULES)
         .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("poor"))
     )
     tests = max(1, counts.select("stratum").distinct().count()) * len(RULES)
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        out = {"stratum": rows["stratum"].iloc[0]}
+        out, left = {"stratum": rows["stratum"].iloc[0]}, rows
         for rule in RULES:
-            of = rows[rows["rule"] == rule]
-            good, poor = (np.bincount(of["level"], of[side], LEVELS + 1) for side in ("good", "poor"))
-            out[rule] = choose_cutoff(good, poor, RISK / len(RULES), ERROR / tests)
+            good, left_good, left_poor = (
+                np.bincount(of[rule], of[side], LEVELS + 1) for of, side in ((rows, "good"), (left, "good"), (left, "poor"))
+            )
+            out[rule] = choose_cutoff(good, left_good, left_poor, RISK / len(RULES), ERROR / tests)
+            if out[rule] is not None:
+                left = left[left[rule] <= out[rule]]
         return pd.DataFrame([out]).astype({rule: "Int32" for rule in RULES})
 
     cutoffs = counts.groupBy("stratum").applyInPandas(choose, "stratum string, " + ", ".join(f"{r} int" for r in RULES))
