@@ -23,13 +23,13 @@ from spindle.llm.text_rows import BODY, SLICE, body
 
 LENGTH, OPEN_BINS, END_ID = 4096, 4096, 1
 #: Documents for each packing task; every task leaves only its last bins partly filled.
-DOCS_PER_TASK = 100_000
+DOCS_PER_TASK = 50_000
 #: Documents that a task packs from the longest to the shortest.
 DOCS_PER_RUN = 10_000
 #: Encoded words that a worker remembers.
-REMEMBERED = 900_000
+REMEMBERED = 600_000
 #: Stems of words that it remembers besides.
-REMEMBERED_STEMS = 300_000
+REMEMBERED_STEMS = 200_000
 
 
 class BestFit:
