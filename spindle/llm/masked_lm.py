@@ -2,8 +2,10 @@
 
 A small network predicts every word from the two words on each side of it. The
 score of a document is the sum of the log-probabilities of all its words. Words
-are hashed to 4,096 codes, so no vocabulary is built; a code is predicted as
-three digits of base 16, each given the digits before it.
+are hashed to 4,096 codes. The network predicts a word's code, as three digits of
+base 16, each given the digits before it; which word of that code it is follows
+from how often the corpus has each of them. These counts cover every word of the
+corpus, grow with its vocabulary and stay in a distributed table.
 
 Training passes over every word of every document once. Each partition starts
 from the shared weights, learns from its own documents and returns its weights;
@@ -13,19 +15,22 @@ reach the Spark driver, however many partitions there are.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spindle.llm.text_rows import BODY, SLICE, body, with_columns
+from spindle.llm.components import checkpointed
+from spindle.llm.text_rows import BODY, SLICE, body
 
 CODES, EDGE = 4096, 4096
 WIDTH, HIDDEN, SIDES = 8, 32, (-2, -1, 1, 2)
 BATCH, RATE = 4096, 0.08
+#: Bytes of text that are scored with one table of word counts.
+PART = 16 << 20
 
 Weights = dict[str, np.ndarray]
 
@@ -44,17 +49,17 @@ def fresh_weights(seed: int = 17) -> Weights:
     }
 
 
-def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of all words with two edge codes around each text, the positions
-    of the words in that array, and the number of words of each text."""
+def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, their codes with two edge codes around each text, the
+    positions of the words among the codes, and the number of words of each text."""
     split = [t.split() for t in texts]
     counts = np.fromiter(map(len, split), np.int64, len(split))
-    starts = np.cumsum(counts + 2) - counts
-    codes = np.full(int(counts.sum()) + 2 * len(split) + 2, EDGE, np.int32)
-    at = np.arange(int(counts.sum())) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
-    crc = zlib.crc32
-    codes[at] = np.fromiter((crc(w) & (CODES - 1) for words in split for w in words), np.int32, len(at))
-    return codes, at, counts
+    total = int(counts.sum())
+    words = np.fromiter((h for line in split for h in map(xxhash.xxh64_intdigest, line)), np.uint64, total).view(np.int64)
+    codes = np.full(total + 2 * len(split) + 2, EDGE, np.int32)
+    at = np.arange(total) + np.repeat(2 * np.arange(len(split)) + 2, counts)
+    codes[at] = words & (CODES - 1)
+    return words, codes, at, counts
 
 
 def _forward(w: Weights, codes: np.ndarray, at: np.ndarray):
@@ -132,7 +137,7 @@ def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> Weights:
             words = 0
             for batch in batches:
                 for first in range(0, batch.num_rows, SLICE):
-                    codes, at, _ = encode(batch.column(0).slice(first, SLICE).to_pylist())
+                    _, codes, at, _ = encode(batch.column(0).slice(first, SLICE).to_pylist())
                     at = np.random.default_rng(len(at)).permutation(at)
                     for i in range(0, len(at), BATCH):
                         _step(w, seen, codes, at[i : i + BATCH])
@@ -150,25 +155,81 @@ def train(docs: DataFrame, text: str = "text", rounds: int = 2) -> Weights:
     return weights
 
 
-def pseudo_likelihood(texts: list[bytes], weights: Weights) -> tuple[np.ndarray, np.ndarray]:
-    """Number of words and summed log-probability of each text."""
-    codes, at, counts = encode(texts)
+def pseudo_likelihood(
+    texts: list[bytes], weights: Weights, known: np.ndarray | None = None, shares: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words and summed log-probability of each text.
+
+    ``known`` holds ascending word hashes and ``shares`` the log-probability of each
+    among the words of its code. Without them, codes are scored instead of words.
+    """
+    words, codes, at, counts = encode(texts)
     scores = np.concatenate(
         [_forward(weights, codes, at[i : i + BATCH])[-1] for i in range(0, len(at), BATCH)] or [np.zeros(0, np.float32)]
     )
+    if known is not None and len(words):
+        scores = scores + shares[np.searchsorted(known, words)]
     return counts, np.bincount(np.repeat(np.arange(len(counts)), counts), scores, len(counts))
 
 
+def count_words(parts: DataFrame) -> DataFrame:
+    """``part``, ``word`` (a hash) and ``n`` for every distinct word of each part; the
+    rows of a part lie together in ``parts`` (``part`` and the text)."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, words, n = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def made() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.full(len(words), current)), pa.array(words), pa.array(n)], names=["part", "word", "n"])
+
+        for batch in batches:
+            part = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+            for first, last in zip(edges, edges[1:]):
+                if first == last:
+                    continue
+                if part[first] != current:
+                    if len(words):
+                        yield made()
+                    current, words, n = part[first], words[:0], n[:0]
+                more, times = np.unique(encode(batch.column(1).slice(first, last - first).to_pylist())[0], return_counts=True)
+                words, place = np.unique(np.concatenate([words, more]), return_inverse=True)
+                n = np.bincount(place, np.concatenate([n, times]), len(words)).astype(np.int64)
+        if len(words):
+            yield made()
+
+    return parts.mapInArrow(count, "part long, word long, n long")
+
+
 def score_documents(docs: DataFrame, weights: Weights, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` (summed over the whole text)
     and ``mean_log_likelihood`` per word, one row per row of ``docs``.
 
-    A null or empty text has no words, the sum 0 and a null mean.
+    A null or empty text has no words, the sum 0 and a null mean; an empty table
+    gives no rows. Documents are dealt into parts of about ``PART`` bytes by a hash.
+    Each part's words are counted, the counts are added up over all parts, and every
+    part gets back the words that it has, so no task holds the whole vocabulary.
     """
-
-    def measure(texts: list[bytes]) -> list[pa.Array]:
-        counts, sums = pseudo_likelihood(texts, weights)
-        mean = pa.array(sums / np.maximum(counts, 1), mask=counts == 0)
-        return [pa.array(counts), pa.array(sums), mean]
-
-    return with_columns(docs, [doc_id], measure, "n_words long, log_likelihood double, mean_log_likelihood double", text)
+    rows = docs.select(F.col(doc_id).cast("long").alias(doc_id), body(text).alias(BODY))
+    size = rows.agg(F.sum(F.octet_length(BODY))).first()[0] or 0
+    rows = rows.select(F.pmod(F.xxhash64(doc_id, BODY), F.lit(size // PART + 1)).alias("part"), F.col(doc_id), BODY)
+
+    counts = checkpointed(count_words(rows.select("part", BODY).repartition("part").sortWithinPartitions("part")))
+    code = F.col("word").bitwiseAND(F.lit(CODES - 1))
+    totals = counts.groupBy("word").agg(F.sum("n").alias("n")).withColumn("code", code)
+    of_code = counts.groupBy(code.alias("code")).agg(F.sum("n").alias("total"))  # one row per code
+    shares = totals.join(F.broadcast(of_code), "code").select("word", F.log(F.col("n") / F.col("total")).alias("share"))
+    known = counts.select("part", "word").join(shares, "word").select("part", "word", "share")
+
+    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
+        order = np.argsort(words["word"].to_numpy())
+        hashes, share = words["word"].to_numpy()[order], words["share"].to_numpy()[order]
+        made = [(np.zeros(0, np.int64), np.zeros(0))]
+        for first in range(0, len(texts), SLICE):
+            made.append(pseudo_likelihood(texts[BODY].slice(first, SLICE).to_pylist(), weights, hashes, share))
+        n, sums = (np.concatenate(column) for column in zip(*made))
+        mean = pa.array(sums / np.maximum(n, 1), mask=n == 0)
+        return pa.table({doc_id: texts[doc_id], "n_words": n, "log_likelihood": sums, "mean_log_likelihood": mean})
+
+    schema = f"`{doc_id}` long, n_words long, log_likelihood double, mean_log_likelihood double"
+    return rows.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(score, schema)
