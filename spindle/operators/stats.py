@@ -7,9 +7,12 @@ moments (a few numbers per model or group) reach the driver or a pandas UDF.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,13 +115,14 @@ def ols(
             cxx[i, j] = cxx[j, i] = m[f"c_{i}_{j}"]
     cxy = np.array([m[f"cy_{i}"] for i in range(p)])
     mx = np.array([m[f"m_{i}"] for i in range(p)])
-    beta = np.linalg.lstsq(cxx, cxy, rcond=None)[0]
+    beta = _solve(cxx, cxy)
     intercept = m["my"] - beta @ mx
     tss = n * m["vy"]
     rss = max(tss - n * (beta @ cxy), 0.0)
     dof = n - p - 1
     sigma2 = rss / dof if dof > 0 else np.nan
-    inv = np.linalg.pinv(n * cxx)
+    scale = _spread(cxx)
+    inv = np.linalg.pinv(n * cxx / np.outer(scale, scale)) / np.outer(scale, scale)
     var_b = sigma2 * np.diag(inv)
     var_a = sigma2 * (1.0 / n + mx @ inv @ mx)
     coefs = np.concatenate([[intercept], beta])
@@ -137,6 +141,54 @@ def ols(
     return spark.createDataFrame(out, schema)
 
 
+def _spread(cov: np.ndarray) -> np.ndarray:
+    """Standard deviations from a covariance matrix; 1 for constant columns."""
+    sd = np.sqrt(np.diag(cov))
+    return np.where(sd > 0, sd, 1.0)
+
+
+def _solve(cxx: np.ndarray, cxy: np.ndarray) -> np.ndarray:
+    """Least-squares coefficients. Features are scaled first, so that one in small
+    units isn't mistaken for rounding noise beside one in large units."""
+    scale = _spread(cxx)
+    return np.linalg.lstsq(cxx / np.outer(scale, scale), cxy / scale, rcond=None)[0] / scale
+
+
+def with_interactions(df: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """Add a column for every term 'a:b', the product of its columns."""
+    products = {t: reduce(mul, [F.col(c).cast("double") for c in t.split(":")]) for t in terms if ":" in t}
+    return df.withColumns(products) if products else df
+
+
+def factor_model(spark: SparkSession, df: DataFrame, label: str, terms: Sequence[str]) -> DataFrame:
+    """Coefficient table and sequential ANOVA of a least-squares model in one table.
+
+    Terms may be interactions ('a:b'). Rows with a null are left out. One row per
+    term, 'intercept' first, and a last row 'residual' with df and sum_sq only. With
+    too few rows for the model its figures are null.
+    """
+    rows = with_interactions(df, terms).select(*[F.col(c).cast("double").alias(c) for c in [label, *terms]]).dropna()
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)  # read four times below
+    try:
+        n = rows.count()
+        left = n - len(terms) - 1
+        fit = {r["term"]: r for r in ols(spark, rows, label, terms).collect()}
+        parts = {r["term"]: r for r in anova_sequential(spark, rows, label, terms).collect()} if fit else {}
+    finally:
+        rows.unpersist()
+    r2 = fit["intercept"]["r_squared"] if fit else None
+    figures = ["coef", "std_err", "t_value", "p_value", "ci_low", "ci_high"]
+    out = []
+    for term in ["intercept", *terms]:
+        shares = [parts[term][c] for c in ("sum_sq", "f_value", "p_value")] if term in parts else [None] * 3
+        out.append((term, *[fit[term][c] if fit else None for c in figures], None if term == "intercept" else 1, *shares, r2, n))
+    rest = parts["residual"]["sum_sq"] if parts else None
+    out.append(("residual", *[None] * 6, left if left >= 0 else None, rest, None, None, r2, n))
+    return spark.createDataFrame(
+        out, ", ".join(["term string", *[f"{c} double" for c in figures], "df long, sum_sq double, f_value double, f_p_value double, r_squared double, n long"])
+    )
+
+
 def _f(x) -> float | None:
     x = float(x)
     return None if not np.isfinite(x) else x
@@ -244,7 +296,7 @@ def anova_sequential(spark: SparkSession, df: DataFrame, label: str, terms: Sequ
         if k == 0:
             return tss
         cxx, cxy = cov[1:k + 1, 1:k + 1], cov[1:k + 1, 0]
-        beta = np.linalg.lstsq(cxx, cxy, rcond=None)[0]
+        beta = _solve(cxx, cxy)
         return max(tss - n * float(beta @ cxy), 0.0)
 
     steps = [rss(k) for k in range(len(terms) + 1)]

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 LETTER_RUNS = r"\p{L}+"
 WORD_RUNS = r"[\p{L}\p{N}]{2,}"
+#: White space of any script.
+WHITE_SPACE = r"(?U)\s+"
 # A sentence ends after '.', '!' or '?' followed by white space or the end of the text.
 SENTENCE_PIECES = r"(?s).+?(?:[.!?](?=\s|\z)|\z)"
 
@@ -39,6 +41,12 @@ def letters_only(text: str | Column) -> Column:
     return F.lower(F.regexp_replace(_c(text), r"[^A-Za-z]", " "))
 
 
+def without_punctuation(text: str | Column) -> Column:
+    """Lower case, without any character but letters, digits, underscores and white space;
+    what stood around a removed character joins ("it's" becomes "its")."""
+    return F.regexp_replace(F.lower(_c(text)), r"(?U)[^\p{L}\p{N}_\s]", "")
+
+
 def without_stopwords(tokens_col: Column, stop: Iterable[str]) -> Column:
     """Drop listed words, keeping order and repeats."""
     stop_arr = F.array(*[F.lit(w) for w in sorted(set(stop))])
