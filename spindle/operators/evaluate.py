@@ -8,6 +8,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spindle.operators.features import range_count, range_splits
+
 
 def classification_report(df: DataFrame, label: str, prediction: str, classes: Sequence) -> DataFrame:
     """Per class: tp, fp, fn, support, precision, recall, f1 (0 where undefined) and accuracy."""
@@ -46,7 +48,7 @@ def accuracy_and_weighted_f1(df: DataFrame, label: str, prediction: str, classes
     )
 
 
-def roc_curve(spark: SparkSession, df: DataFrame, label: str, score: str, buckets: int = 64) -> DataFrame:
+def roc_curve(spark: SparkSession, df: DataFrame, label: str, score: str) -> DataFrame:
     """ROC points per distinct score threshold (predict 1 when score >= t), plus t = +inf,
     and the trapezoid AUC on every row.
 
@@ -57,8 +59,7 @@ def roc_curve(spark: SparkSession, df: DataFrame, label: str, score: str, bucket
     counts = df.groupBy(F.col(score).cast("double").alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
-    cuts = counts.approxQuantile("threshold", [i / buckets for i in range(1, buckets)], 0.001)
-    splits = [float("-inf"), *sorted(set(float(c) for c in cuts)), float("inf")]
+    splits = range_splits(counts, "threshold", range_count(counts.count()))
     tagged = Bucketizer(splits=splits, inputCol="threshold", outputCol="__b").transform(counts)
     sizes = tagged.groupBy("__b").agg(F.sum("pos").alias("__p"), F.sum("neg").alias("__q"))
     above = Window.orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -104,21 +105,3 @@ def cluster_agreement(df: DataFrame, a: str, b: str) -> DataFrame:
     sizes = pairs.groupBy(a).agg(F.sum("n").alias("size"))
     best = top_k(pairs, [a], [F.col("n").desc(), F.col(b)], 1).select(a, F.col(b).alias("match"), "n")
     return best.join(sizes, a).select(a, "size", "match", (F.col("n") / F.col("size")).alias("agreement"))
-
-
-def cross_validated_accuracy(df: DataFrame, fold: str, fit_predict, label: str = "label",
-                             prediction: str = "prediction") -> list[float]:
-    """Held-out accuracy of each fold; ``fit_predict(train, test)`` returns scored test rows."""
-    folds = sorted(r[0] for r in df.select(fold).distinct().collect())
-    out = []
-    for f in folds:
-        scored = fit_predict(df.where(F.col(fold) != f), df.where(F.col(fold) == f))
-        out.append(scored.agg(F.avg((F.col(prediction) == F.col(label)).cast("double"))).first()[0])
-    return out
-
-
-def grid_search(df: DataFrame, fold: str, grid: list[dict], make_fit_predict, label: str = "label") -> list[tuple[dict, float]]:
-    """Mean cross-validated accuracy of every parameter set, best first (ties keep grid order)."""
-    scored = [(params, float(sum(a) / len(a))) for params in grid
-              for a in [cross_validated_accuracy(df, fold, make_fit_predict(**params), label)]]
-    return sorted(scored, key=lambda t: -t[1])

@@ -8,8 +8,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindle.functions.columns import hash_mod
-
 
 def scaling_stats(df: DataFrame, columns: Sequence[str], population: bool = True) -> dict[str, tuple[float, float]]:
     """Mean and standard deviation of each column, from one aggregation."""
@@ -36,29 +34,37 @@ def standardize(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None
     return df.withColumns({f"{c}{suffix}": standardized(c, stats) for c in columns})
 
 
-def hash_split(id_col: str, modulus: int, test_value: int = 0) -> Column:
-    """True for test rows: md5 of the id's text, as a number, mod ``modulus`` == ``test_value``."""
-    return hash_mod(id_col, modulus) == test_value
+#: Rows that one task sorts when a whole table is put in order.
+RANGE_ROWS = 1_000_000
+
+
+def range_count(rows: int) -> int:
+    """Number of value ranges for a table of ``rows`` rows; two at least."""
+    return max(2, -(-rows // RANGE_ROWS))
+
+
+def range_splits(df: DataFrame, column: str, ranges: int) -> list[float]:
+    """Boundaries that cut a column into about equally many rows, open at both ends."""
+    cuts = df.approxQuantile(column, [i / ranges for i in range(1, ranges)], 0.1 / ranges)
+    return [float("-inf"), *(sorted(set(map(float, cuts))) or [0.0]), float("inf")]
 
 
-def global_positions(df: DataFrame, order: str, buckets: int = 64, position: str = "position") -> DataFrame:
-    """0-based position of each row in ``order`` (ascending, ties by value order
-    only), computed without a single-partition window.
+def global_positions(df: DataFrame, order: str, ties: Sequence[str] = (), position: str = "position") -> DataFrame:
+    """0-based position of each row in ``order`` (ascending, equal values by the columns
+    ``ties``), computed without a single-partition window.
 
     Rows are cut into value ranges by approximate quantiles (a bounded list of
     boundaries), counted per range, and each range adds the counts of the
     ranges before it (a table with one row per range) to its own row numbers.
-    ``order`` must be unique for positions to be unique.
     """
-    cuts = df.approxQuantile(order, [i / buckets for i in range(1, buckets)], 0.001)
-    splits = [float("-inf"), *sorted(set(float(c) for c in cuts)), float("inf")]
+    splits = range_splits(df, order, range_count(df.count()))
     b = Bucketizer(splits=splits, inputCol="__ord", outputCol="__bucket")
     tagged = b.transform(df.withColumn("__ord", F.col(order).cast("double")))
     sizes = tagged.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__size"))
     offsets = sizes.withColumn(
         "__offset", F.sum("__size").over(Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1))
     ).select("__bucket", F.coalesce("__offset", F.lit(0)).alias("__offset"))
-    within = F.row_number().over(Window.partitionBy("__bucket").orderBy(order)) - 1
+    within = F.row_number().over(Window.partitionBy("__bucket").orderBy(order, *ties)) - 1
     out = tagged.join(offsets, "__bucket").withColumn(position, F.col("__offset") + within)
     return out.drop("__ord", "__bucket", "__offset")
 

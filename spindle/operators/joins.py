@@ -9,7 +9,7 @@ join, so nothing here can broadcast an input of unchecked size.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +36,3 @@ def lookup_roles(
         )
         out = out.join(proj, out[fk] == proj[f"__{prefix}_key"], "left").drop(f"__{prefix}_key")
     return out
-
-
-def semi_join(df: DataFrame, keys: DataFrame, on: Sequence[str] | str, keep: bool = True) -> DataFrame:
-    """Keep (or remove) rows whose key occurs in ``keys``."""
-    return df.join(keys, on, "left_semi" if keep else "left_anti")

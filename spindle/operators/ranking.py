@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindle.operators.features import range_count
+
 
 def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows per group in the given order, with a 1-based rank.
@@ -24,16 +26,17 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, ran
     return head.withColumn(rank_col, F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
 
 
-def positions_in_groups(df: DataFrame, group: str, value: str, position: str = "pos", buckets: int = 64) -> DataFrame:
+def positions_in_groups(df: DataFrame, group: str, value: str, position: str = "pos", buckets: int | None = None) -> DataFrame:
     """1-based position of each row by ``value`` inside its group, without sorting a
     whole group in one task.
 
     Each group's values are cut into ranges at approximate quantiles (a bounded
-    list per group); rows are numbered within (group, range) and each range adds
+    list per group, as long as the table needs); rows are numbered within (group, range) and each range adds
     the row counts of the ranges below it. ``value`` should be unique per group.
     """
+    buckets = buckets or range_count(df.count())
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.groupBy(group).agg(F.percentile_approx(value, probs, 1000).alias("__cuts"))
+    cuts = df.groupBy(group).agg(F.percentile_approx(value, probs, 10 * buckets).alias("__cuts"))
     tagged = df.join(cuts, group).withColumn(
         "__b", F.size(F.filter("__cuts", lambda c: c < F.col(value)))
     ).drop("__cuts")
@@ -104,11 +107,3 @@ def favourite_per_group(df: DataFrame, group: str, item: str, score: str) -> Dat
 def set_difference(df: DataFrame, other: DataFrame) -> DataFrame:
     """Distinct rows of ``df`` absent from ``other``."""
     return df.subtract(other)
-
-
-def union_all(df: DataFrame, *others: DataFrame) -> DataFrame:
-    """Concatenation by column name that keeps duplicates."""
-    out = df
-    for o in others:
-        out = out.unionByName(o, allowMissingColumns=True)
-    return out

@@ -263,22 +263,6 @@ def normal_mle(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     return s.withColumn("nll", nll)
 
 
-def residual_qq(df: DataFrame, label: str, prediction: str, points: int = 99) -> DataFrame:
-    """Standardised residual quantiles against standard normal quantiles."""
-    from statistics import NormalDist
-
-    probs = [(i + 1) / (points + 1) for i in range(points)]
-    r = df.select((F.col(label) - F.col(prediction)).alias("r"))
-    st = r.agg(F.avg("r").alias("m"), F.stddev_samp("r").alias("s")).first()
-    if st["s"] is None or st["s"] == 0:
-        return df.sparkSession.createDataFrame([], "p double, theoretical double, sample double")
-    qs = r.select(((F.col("r") - st["m"]) / st["s"]).alias("z")).agg(F.percentile("z", probs)).first()[0]
-    nd = NormalDist()
-    return df.sparkSession.createDataFrame(
-        [(p, nd.inv_cdf(p), float(q)) for p, q in zip(probs, qs)], "p double, theoretical double, sample double"
-    )
-
-
 def anova_sequential(spark: SparkSession, df: DataFrame, label: str, terms: Sequence[str]) -> DataFrame:
     """Type I (sequential) ANOVA of an OLS fit with intercept: each term's sum of squares
     is the drop in residual sum of squares when it is added after the terms before it.

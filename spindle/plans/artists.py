@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,8 +81,12 @@ def artist_tag_recommender(spark: SparkSession, base_dir: str, k: int = 5) -> Da
     scaled = eligible.withColumn("popularity", F.coalesce(standardized("log_listeners", stats), F.lit(0.0)))
     counted = HashingTF(numFeatures=TAG_FEATURES, inputCol="tag_words", outputCol="tag_counts").transform(scaled)
     data = VectorAssembler(inputCols=["tag_counts", "popularity"], outputCol="features").transform(counted)
-    if data.isEmpty():
-        labels = data.select("mbid", "name", "listeners_lastfm", F.lit(0).alias("cluster"))
+    # With no more distinct points than clusters, every point is a cluster of its own.
+    point = F.xxhash64(vector_to_array("features"))
+    points = sorted(r[0] for r in data.select(point).distinct().limit(CLUSTERS + 1).collect())
+    if len(points) <= CLUSTERS:
+        own = F.array_position(F.lit(points or [0]), point) - 1
+        labels = data.select("mbid", "name", "listeners_lastfm", own.cast("int").alias("cluster"))
     else:
         model = KMeans(k=CLUSTERS, seed=17, maxIter=100, featuresCol="features", predictionCol="cluster").fit(data)
         labels = model.transform(data).select("mbid", "name", "listeners_lastfm", F.col("cluster").cast("int"))

@@ -10,14 +10,18 @@ zone lookup afterwards, so the trip rows themselves are never joined.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from spindle.functions.columns import duration_minutes, to_cents
+from spindle.functions.columns import duration_minutes, hash_mod, to_cents
 from spindle.operators.aggregate import column_stats, endpoint_traffic, hourly_traffic, zero_filled_counts
 from spindle.operators.clean import iqr_filter, resolve_columns
+from spindle.operators.features import global_positions, scaling_stats, standardize, standardized
 from spindle.operators.joins import lookup_roles
 from spindle.operators.ranking import top_k
 from spindle.operators.stats import ols, pearson
@@ -533,22 +537,65 @@ def hourly_demand(spark: SparkSession, base_dir: str, start: str | None = None,
     })
 
 
-def bike_rental_regression(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:
-    """Linear models of bikes rented per hour on weather and calendar, by ``compare_linear_models``.
+def rental_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bikes rented per hour with weather and calendar features.
 
     Only functioning days count. The dew point follows temperature and humidity and is left out.
     """
     day = F.try_to_timestamp("date", F.lit("d/M/yyyy"))
-    rentals = read_table(spark, base_dir, "bike_rentals").where("functioning_day = 'Yes'").select(
+    return read_table(spark, base_dir, "bike_rentals").where("functioning_day = 'Yes'").select(
         F.col("rental_id").alias("id"), F.col("rented_bike_count").cast("double").alias("demand"), "hour",
         F.dayofweek(day).alias("weekday"), *[F.col(c).cast("double").alias(c) for c in WEATHER],
         (F.col("holiday") == "Holiday").cast("double").alias("is_holiday"),
         *[(F.col("seasons") == s).cast("double").alias(s.lower()) for s in ("Spring", "Summer", "Autumn")],
     )
-    return compare_linear_models(spark, rentals, [*WEATHER, "is_holiday", "spring", "summer", "autumn"], alpha)
 
 
 WEATHER = ["temperature", "humidity", "wind_speed", "visibility", "solar_radiation", "rainfall", "snowfall"]
+RENTAL_FEATURES = [*WEATHER, "is_holiday", "spring", "summer", "autumn"]
+
+
+def bike_rental_regression(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:
+    """Linear models of bikes rented per hour on weather and calendar, by ``compare_linear_models``."""
+    return compare_linear_models(spark, rental_demand(spark, base_dir), RENTAL_FEATURES, alpha)
+
+
+@F.pandas_udf(DoubleType())
+def normal_quantile(p: pd.Series) -> pd.Series:
+    """Quantile of the standard normal distribution."""
+    return p.map(NormalDist().inv_cdf)
+
+
+def rental_residual_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Are the errors of the bike rental model normal? One point of the quantile plot per
+    training row: its standardised residual and the normal quantile of the residual's place."""
+    rows, is_test, features = model_rows(rental_demand(spark, base_dir), RENTAL_FEATURES)
+    train = standardize(rows.where(~is_test), features)
+    error = F.col("demand") - fitted(ols(spark, train, "demand", features).collect())
+    errors = train.select(F.col("id").alias("rental_id"), error.alias("sample_quantile"))
+    place = (F.col("position") + 1) / F.lit(errors.count() + 1)
+    placed = global_positions(errors, "sample_quantile", ["rental_id"]).withColumn("theoretical_quantile", normal_quantile(place))
+    return standardize(placed, ["sample_quantile"]).select("rental_id", "sample_quantile", "theoretical_quantile")
+
+
+def model_rows(data: DataFrame, numeric: list[str]) -> tuple[DataFrame, Column, list[str]]:
+    """Rows for linear models of ``demand``, the condition for test rows and the features.
+
+    Drops rows whose demand lies outside 1.5 IQR or that have a null; ``hour`` and
+    ``weekday`` are one-hot encoded without their first level; a hash of ``id`` splits 75/25.
+    """
+    data = iqr_filter(data, ["demand"]).dropna()
+    dummies = {f"hour_{h}": (F.col("hour") == h).cast("double") for h in range(1, 24)}
+    dummies.update({f"weekday_{d}": (F.col("weekday") == d).cast("double") for d in range(2, 8)})
+    return data.withColumns(dummies), hash_mod("id", 4) == 0, [*numeric, *dummies]
+
+
+def fitted(coefficients: list[Row]) -> Column:
+    """The value that the coefficients of a linear model give a row."""
+    value = F.lit(0.0)
+    for r in coefficients:
+        value = value + F.lit(r["coef"] or 0.0) * (F.lit(1.0) if r["term"] == "intercept" else F.col(r["term"]))
+    return value
 
 
 def hourly_demand_regression(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:
@@ -560,23 +607,14 @@ def hourly_demand_regression(spark: SparkSession, base_dir: str, alpha: float =
 def compare_linear_models(spark: SparkSession, data: DataFrame, numeric: list[str], alpha: float) -> DataFrame:
     """Raw, standardised and p-value-pruned linear models of the column ``demand``.
 
-    Cleaning drops rows whose demand lies outside 1.5 IQR; ``hour`` and
-    ``weekday`` are one-hot encoded without their first level; a hash of ``id``
-    splits 75/25. The standardised model uses training means and deviations; the
+    Rows, features and the split come from ``model_rows``. The standardised model uses training means and deviations; the
     pruned model refits without features whose p-value is above ``alpha``. Errors
     are in units of demand on the test rows.
     """
     from spindle.operators.evaluate import regression_errors
-    from spindle.operators.features import scaling_stats, standardized
-    from spindle.functions.columns import hash_mod
 
-    data = iqr_filter(data, ["demand"]).dropna()
-    dummies = {f"hour_{h}": (F.col("hour") == h).cast("double") for h in range(1, 24)}
-    dummies.update({f"weekday_{d}": (F.col("weekday") == d).cast("double") for d in range(2, 8)})
-    # every fit below reads these few columns: keep them
-    data = data.withColumns(dummies).persist(StorageLevel.MEMORY_AND_DISK)
-    features = [*numeric, *dummies]
-    is_test = hash_mod("id", 4) == 0
+    data, is_test, features = model_rows(data, numeric)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)  # every fit below reads these few columns
     train, test = data.where(~is_test), data.where(is_test)
     stats = scaling_stats(train, features)
     z = {c: standardized(c, stats) for c in features}
@@ -590,11 +628,7 @@ def compare_linear_models(spark: SparkSession, data: DataFrame, numeric: list[st
     rows = []
     for name, (tr, te, cols) in models.items():
         fit = ols(spark, tr, "demand", cols).collect()
-        coef = {r["term"]: r["coef"] or 0.0 for r in fit}
-        pred = F.lit(coef.get("intercept", 0.0))
-        for c in cols:
-            pred = pred + F.lit(coef.get(c, 0.0)) * F.col(c)
-        err = regression_errors(te.withColumn("p", pred), "demand", "p").first()
+        err = regression_errors(te.withColumn("p", fitted(fit)), "demand", "p").first()
         tss = te.agg(F.var_pop("demand")).first()[0] or 0.0
         r2 = 1.0 - (err["rmse"] ** 2) / tss if tss else None
         rows.append((name, len(cols), fit[0]["r_squared"], r2, err["rmse"], err["mape"], "+".join(cols)))

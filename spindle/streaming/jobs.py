@@ -31,13 +31,14 @@ def _stream_dir(spark: SparkSession, name: str, base_dir: str) -> str:
     return job_path(spark, "streams", f"{name}-{dataset_tag(base_dir)}")
 
 
-def read_stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A raw table as a file stream, in file order, with its declared schema.
+def read_stream(spark: SparkSession, base_dir: str, name: str, batch_bytes: int = 8 << 30) -> DataFrame:
+    """A raw table as a file stream, in file order, with its declared schema; a batch
+    takes as many files as ``batch_bytes`` allows.
 
     The table is either a folder of Parquet files (new files are new input) or a
     single ``<name>.parquet`` file inside ``base_dir``.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     path = table_path(base_dir, name)
     if is_directory(spark, path):
         return reader.parquet(path)

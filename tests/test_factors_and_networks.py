@@ -1,6 +1,7 @@
 """Factor models, comparable series, the ferry network and cleaned sentences."""
 
 import datetime as dt
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spindle.operators import stats
 from spindle.operators.text import without_punctuation
-from spindle.plans import documents, outbreak, transit
+from spindle.plans import documents, outbreak, taxi, transit
 from spindle.session import dataset_tag, job_path
 
 
@@ -60,6 +61,14 @@ def test_stored_stops_are_those_of_the_station_totals(spark, sf001):
     assert edges.count() > 0 and ends.subtract(stops.select("stop")).count() == 0
 
 
+def test_residual_quantiles_rise_together(spark, sf001):
+    found = taxi.rental_residual_quantiles(spark, sf001).toPandas().sort_values(["sample_quantile", "rental_id"])
+    assert found.rental_id.is_unique and len(found) > 1000
+    assert found.sample_quantile.mean() == pytest.approx(0, abs=1e-9) and found.sample_quantile.std(ddof=0) == pytest.approx(1)
+    n = len(found)
+    assert found.theoretical_quantile.tolist() == pytest.approx([NormalDist().inv_cdf(i / (n + 1)) for i in range(1, n + 1)])
+
+
 def test_cleaned_sentences_keep_their_numbers(spark, sf001):
     one = spark.range(1).select(without_punctuation(F.lit("It's 5 O'Clock, snake_case — Ünï!")))
     assert one.first()[0] == "its 5 oclock snake_case  ünï"

@@ -1,7 +1,6 @@
 """Taxi jobs against their DuckDB SQL, plus invariants."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from spindle.plans import taxi
 from tests.helpers import assert_same_rows, duck

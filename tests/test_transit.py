@@ -3,7 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from spindle.functions.columns import parse_grouped_number, repair_coordinate
 from spindle.plans.transit import ferry_station_totals_from_files
