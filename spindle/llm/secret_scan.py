@@ -24,8 +24,13 @@ BASE_RULES = {
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
+#: From the first line of a private key to its last; of a key without a last line, all lines of base64.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}(?!-)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----|(?:(?:\s|\\[rn])*+[A-Za-z0-9+/=]{16,}+)++)?"
+)
 MORE_RULES = {
-    "private_key": (r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1),
+    "private_key": (PRIVATE_KEY, 0, 1),
     "github": (r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1),
     "slack": (r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 1),
     "stripe": (r"sk_live_[A-Za-z0-9]{16,}", 0, 1),
