@@ -43,7 +43,11 @@ PATTERNS = {
     "ssn": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
     "phone": r"(?<![0-9])(?:\+?1[ .-]?)?\(?[0-9]{3}\)?[ .-]?[2-9][0-9]{2}[ .-]?[0-9]{4}(?![0-9])",
     "foreign_phone": r"(?<![0-9+])(?:\+|00(?=[1-9][0-9]{0,2}[ ./-]))[1-9][0-9]{0,2}(?:[ ./-]?\(0\))?(?:[ ./-]?\(?[0-9]\)?){6,12}(?![0-9])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    # All groups in a row; a group that begins a date, an address or another number is none of them.
+    "card": (
+        r"(?<![0-9])[0-9](?:[0-9]|[ -](?![0-9]++[./][0-9]|[0-9]{1,4}-[0-9]{1,2}-[0-9]{2,4}(?![0-9-])|[0-9]{3}[ -][0-9]{3}[ -][0-9]{4}(?![0-9])"
+        r"|[0-9]{1,2} [A-Z][a-z]{2})[0-9]){12,}+"
+    ),
 }
 
 
@@ -118,8 +122,52 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _cards(value: Column, key: str) -> Column:
-    """``new`` and ``n``: the new card number and 1. Null unless the check digit is right."""
-    return F.when(_is_card(_digits(value)), F.struct(_card(value, key).alias("new"), F.lit(1).alias("n")))
+    """``new`` and ``n``: groups of digits with their card numbers replaced, and how many.
+
+    If the whole isn't a card number, those made of some of its groups count: other
+    numbers may stand before and behind. Such groups have three digits or more. Of two
+    that overlap the longer one counts, then the first.
+    """
+
+    def some(groups: Column) -> Column:
+        def longest(_: Column, i: Column) -> Column:
+            def fits(n: Column) -> Column:
+                part = F.slice(groups, i + 1, n)
+                return (i + n <= F.size(groups)) & F.forall(part, lambda g: g.rlike("^[0-9]{3}")) & _is_card(_digits(F.array_join(part, "")))
+
+            n = F.coalesce(F.get(F.filter(F.sequence(F.lit(6), F.lit(1)), fits), F.lit(0)), F.lit(0))
+            return _let(n, lambda n: F.struct(n.alias("n"), F.length(_digits(F.array_join(F.slice(groups, i + 1, n), ""))).alias("digits")))
+
+        def pick(found: Column) -> Column:
+            def step(s: Column, i: Column) -> Column:
+                here = F.get(found, i)
+                longer = F.exists(F.slice(found, i + 2, F.greatest(here["n"] - 1, F.lit(0))), lambda x: x["digits"] > here["digits"])
+                taken = (i >= s["next"]) & (here["n"] > 0) & ~longer
+                new = F.struct(s["next"].alias("gap"), i.alias("at"), here["n"].alias("n"))
+                return F.struct(
+                    F.when(taken, i + here["n"]).otherwise(s["next"]).alias("next"),
+                    F.when(taken, F.concat(s["picks"], F.array(new))).otherwise(s["picks"]).alias("picks"),
+                )
+
+            start = F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<gap:int,at:int,n:int>>").alias("picks"))
+
+            def joined(s: Column) -> Column:
+                parts = F.transform(
+                    s["picks"],
+                    lambda p: F.concat(
+                        F.array_join(F.slice(groups, p["gap"] + 1, p["at"] - p["gap"]), ""),
+                        _card(F.array_join(F.slice(groups, p["at"] + 1, p["n"]), ""), key),
+                    ),
+                )
+                rest = F.array_join(F.slice(groups, s["next"] + 1, F.size(groups)), "")
+                return F.when(F.size(s["picks"]) > 0, F.struct(F.concat(F.array_join(parts, ""), rest).alias("new"), F.size(s["picks"]).alias("n")))
+
+            return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), start, step, joined)
+
+        return _let(F.transform(groups, longest), pick)
+
+    whole = F.struct(_card(value, key).alias("new"), F.lit(1).alias("n"))
+    return F.when(_is_card(_digits(value)), whole).otherwise(_let(F.split(value, "(?<=[ -])"), some))
 
 
 def _phone(value: Column, key: str) -> Column:
