@@ -8,11 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindle.llm import archives, byte_bpe, extraction, masked_lm, packing, pseudonyms, quality, secret_scan, simhash, sketches
+from spindle.llm import (
+    archives, byte_bpe, extraction, harmonic, masked_lm, packing, pseudonyms, quality, resampling, secret_scan, simhash, sketches,
+    spelling,
+)
 from spindle.session import job_path
 from spindle.sources.tables import read_table
 
 LABELS = "doc_id bigint, quality int, toxic int"
+BENCHMARK = "item_id bigint, text string"
 #: Session setting with the secret key of pseudonyms.
 KEY_SETTING = "spindle.pseudonyms.key"
 
@@ -87,3 +91,19 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place of every document in training sequences of 4,096 tokens."""
     return packing.pack_documents(read_table(spark, base_dir, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequent words of all documents with the more frequent words that they are variants of."""
+    return spelling.spelling_variants(read_table(spark, base_dir, "documents"))
+
+
+def harmonic_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place of every document in training sequences of 2,048 tokens, without padding."""
+    return harmonic.pack_documents(read_table(spark, base_dir, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the words of the benchmark texts."""
+    target = spark.read.schema(BENCHMARK).parquet(os.path.join(base_dir, "benchmark.parquet"))
+    return resampling.resample(read_table(spark, base_dir, "documents"), target)
