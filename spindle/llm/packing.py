@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
@@ -26,10 +27,12 @@ LENGTH, OPEN_BINS, END_ID = 4096, 4096, 1
 DOCS_PER_TASK = 50_000
 #: Documents that a task packs from the longest to the shortest.
 DOCS_PER_RUN = 10_000
-#: Encoded words that a worker remembers.
-REMEMBERED = 600_000
-#: Stems of words that it remembers besides.
-REMEMBERED_STEMS = 200_000
+#: Bytes of encoded words that a worker remembers; half of them go when they weren't used for long.
+REMEMBERED = 100 << 20
+#: Bytes of memory for a word besides its letters and ids.
+ENTRY = 180
+#: Groups of punctuation marks at the ends of words that it remembers.
+MARKS_REMEMBERED = 10_000
 
 
 class BestFit:
@@ -69,7 +72,19 @@ class BestFit:
 
 #: A lower-case word of simple Latin letters is one unit of the vocabulary's own split.
 PLAIN = re.compile("[a-zß-öø-ÿ]+")
-MARKS = ".,;:!?$%&#*"
+MARKS = b".,;:!?$%&#*"
+#: The last byte of a unit is a symbol of its own; for plain words these bytes are free to stand for it.
+LAST = [bytes([b - 32 if b < 128 else b - 128]) if 97 <= b <= 122 or 128 <= b < 192 else b"" for b in range(256)]
+LAST_MARK = "</w>"
+PLAIN_BYTES = frozenset(range(97, 123)) | frozenset(range(128, 256))
+
+
+def _byte_of_letter() -> dict[str, int]:
+    """Bytes by the letters that vocabulary files write for them: printable ones stand
+    for themselves, the others follow from U+0100 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = sorted(set(range(256)) - set(shown))
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class WordEncoder:
@@ -80,53 +95,62 @@ class WordEncoder:
     """
 
     def __init__(self, path: str) -> None:
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.units: dict[str, bytes] = {"": b""}
+        # Plain words go to a faster library, which merges bytes by the same ranks.
+        letters, ranks = _byte_of_letter(), {}
+        for token, rank in self.tokenizer.get_vocab().items():
+            raw = bytes(letters[c] for c in token.removesuffix(LAST_MARK) if c in letters)
+            if raw and PLAIN_BYTES.issuperset(raw):
+                closed = raw[:-1] + LAST[raw[-1]] if token.endswith(LAST_MARK) else raw
+                if len(closed) == len(raw):
+                    ranks[closed] = rank
+        unused = len(self.tokenizer.get_vocab())
+        ranks.update({bytes([b]): unused + b for b in range(256) if bytes([b]) not in ranks})
+        self.merge = tiktoken.Encoding("plain", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+        self.recent: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.marks: dict[bytes, bytes] = {b"": b""}
+        self.size = 0
+
+    def _other(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words of any kind."""
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
     def _learn(self, words: set[bytes]) -> None:
-        """Words of plain letters are encoded in one long text and cut apart at the
-        tokens that end a unit; all others are encoded one by one."""
-        plain, other, parts = set(), set(), {}
+        other = []
         for word in words:
-            text = word.decode("utf-8", "replace")
-            stem = text.rstrip(MARKS)
-            lower = stem.lower()
-            if PLAIN.fullmatch(lower):
-                parts[word] = lower, text[len(stem) :]
-                plain.add(lower)
-                other.add(text[len(stem) :])
-            else:
-                parts[word] = text, ""
-                other.add(text)
-        encode = self.tokenizer.encode_batch_fast
-        fresh = [w for w in plain if w not in self.units]
-        for start in range(0, len(fresh), 5000):
-            part = fresh[start : start + 5000]
-            ids = np.array(encode([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            raw, edges = ids.tobytes(), [0, *(4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()]
-            self.units.update((w, raw[a:b]) for w, a, b in zip(part, edges, edges[1:]))
-        single = [w for w in other if w not in self.units]
-        found = encode(single, add_special_tokens=False) if single else []
-        self.units.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(single, found))
-        self.known.update((word, self.units[a] + self.units[b]) for word, (a, b) in parts.items())
+            ids = self.older.get(word)
+            if ids is None:
+                stem = word.rstrip(MARKS)
+                lower = stem.lower() if stem.isascii() else stem.decode("utf-8", "replace").lower().encode()
+                if not (lower.isalpha() or PLAIN.fullmatch(lower.decode())):
+                    other.append(word)
+                    continue
+                marks = word[len(stem) :]
+                if marks not in self.marks:
+                    if len(self.marks) > MARKS_REMEMBERED:
+                        self.marks = {b"": b""}
+                    self.marks[marks] = self._other([marks])[0]
+                ids = array("I", self.merge(lower[:-1] + LAST[lower[-1]])).tobytes() + self.marks[marks]
+            self.recent[word] = ids
+            self.size += len(word) + len(ids) + ENTRY
+        for word, ids in zip(other, self._other(other) if other else ()):
+            self.recent[word] = ids
+            self.size += len(word) + len(ids) + ENTRY
 
     def encode(self, texts: list[bytes], end_id: int = END_ID) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers, ``end_id`` last."""
+        if self.size > REMEMBERED // 2:
+            self.recent, self.older, self.size = {}, self.recent, 0
         split = [t.split() for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        if len(self.units) > REMEMBERED_STEMS:
-            self.units = {"": b""}
-        self._learn({w for words in split for w in words if w not in self.known})
+        self._learn({w for words in split for w in words if w not in self.recent})
         end = end_id.to_bytes(4, "little")
-        return [b"".join(map(self.known.__getitem__, words)) + end for words in split]
+        return [b"".join(map(self.recent.__getitem__, words)) + end for words in split]
 
 
 _encoders: dict[str, WordEncoder] = {}
