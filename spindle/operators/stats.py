@@ -197,9 +197,8 @@ def _f(x) -> float | None:
 def group_pairs(df: DataFrame, group: str, a: str, b: str) -> DataFrame:
     """Every ordered pair of the values of ``group``, each with itself included: the
     rows of a result that has one row per pair, whether or not the two share any data."""
-    names = df.select(group).where(F.col(group).isNotNull()).distinct()
-    one = F.lit(1).alias("__one")
-    return names.select(F.col(group).alias(a), one).join(names.select(F.col(group).alias(b), one), "__one").drop("__one")
+    names = df.agg(F.array_sort(F.collect_set(group)).alias("names"))
+    return names.select(F.explode("names").alias(a), "names").select(a, F.explode("names").alias(b))
 
 
 def paired_t_tests(df: DataFrame, group: str, item: str, value: str) -> DataFrame:

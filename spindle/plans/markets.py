@@ -7,7 +7,10 @@ price rows are never joined to individual posts.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.functions.columns import closed_higher, utc_day, utc_hour_start
+from spindle.operators import group_models
 from spindle.operators.clean import recode_values
 from spindle.operators.stats import group_pairs, ols, pearson, t_quantile_udf
 from spindle.operators.text import LETTER_RUNS, letters_only, lexicon_scores, tokens, without_stopwords
@@ -26,6 +30,8 @@ from spindle.operators.timeseries import (
     max_sum_segment,
     rolling_mean,
 )
+from spindle.session import dataset_tag, job_path
+from spindle.sources.sinks import write_table
 from spindle.sources.tables import read_table, spread
 
 # Word valences of the sentiment lexicon (word: valence).
@@ -112,8 +118,13 @@ def sentiment_price_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("ticker", "day", "close", "posts", "m_compound", "sma5", "ewm5", "ewm15", "macd")
 
 
-def price_direction_prediction(spark: SparkSession, base_dir: str, test_start: str = "2019-10-01") -> DataFrame:
-    """Predict whether a ticker's next session closes above its open (time split).
+DIRECTION_FEATURES = ["close", "posts", "m_compound", "sma5", "ewm5", "ewm15", "macd", "up"]
+#: First day of the test rows of price directions.
+TEST_START = "2019-10-01"
+
+
+def direction_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Features of a ticker's day, and as label whether its next session closes above its open.
 
     The next session is the next row of the price table, with or without posts.
     """
@@ -121,14 +132,17 @@ def price_direction_prediction(spark: SparkSession, base_dir: str, test_start: s
     px = prices(spark, base_dir).select("ticker", F.col("trade_date").alias("day"), "open", "close")
     px = px.withColumn("up", F.coalesce(closed_higher("open", "close"), F.lit(0)))
     px = px.withColumn("label", lead_value("up", "ticker", "day")).where(F.col("label").isNotNull())
-    rows = feats.drop("close").join(px, ["ticker", "day"])
-    rows = rows.where(F.col("sma5").isNotNull())
-    features = ["close", "posts", "m_compound", "sma5", "ewm5", "ewm15", "macd", "up"]
-    rows = rows.select("ticker", "day", F.col("label").cast("int"), *[F.col(c).cast("double") for c in features])
+    rows = feats.drop("close").join(px, ["ticker", "day"]).where(F.col("sma5").isNotNull())
+    return rows.select("ticker", "day", F.col("label").cast("int"), *[F.col(c).cast("double") for c in DIRECTION_FEATURES])
+
+
+def price_direction_prediction(spark: SparkSession, base_dir: str, test_start: str = TEST_START) -> DataFrame:
+    """Predict whether a ticker's next session closes above its open (time split)."""
+    rows = direction_rows(spark, base_dir)
     train = rows.where(F.col("day") < F.lit(test_start).cast("date"))
     test = rows.where(F.col("day") >= F.lit(test_start).cast("date"))
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="raw", handleInvalid="keep"),
+        VectorAssembler(inputCols=DIRECTION_FEATURES, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ])
@@ -137,6 +151,98 @@ def price_direction_prediction(spark: SparkSession, base_dir: str, test_start: s
     return scored.select("ticker", "day", "label", F.col("prediction").cast("int").alias("prediction"))
 
 
+#: Settings of the tuned logistic regression, in the order that decides between equals.
+LOGISTIC_GRID = [
+    {"penalty": penalty, "C": C, "balanced": balanced} for penalty in ("l1", "l2") for C in (1, 10, 100, 1000) for balanced in (False, True)
+]
+FOLDS = 5
+
+
+#: How each algorithm is fitted, and its settings; without any they are tuned.
+ALGORITHMS = {
+    "logistic": (group_models.fit_logistic_group, None),
+    "knn": (group_models.fit_neighbours, {"k": 20}),
+    "boosted_trees": (group_models.fit_boosted_trees, {"rounds": 50, "depth": 3, "rate": 0.1}),
+    "rbf_svm": (group_models.fit_rbf_machine, {"C": 1.0}),
+}
+
+
+def tune_logistic(x: np.ndarray, y: np.ndarray) -> dict:
+    """The settings with the best accuracy over consecutive folds of the rows."""
+    fold = np.arange(len(y)) * FOLDS // max(len(y), 1)
+    right = np.zeros(len(LOGISTIC_GRID))
+    for k in np.unique(fold):
+        held = fold == k
+        if held.all():
+            break
+        for i, settings in enumerate(LOGISTIC_GRID):
+            model = group_models.fit_logistic_group(x[~held], y[~held], **settings)
+            right[i] += np.sum((group_models.scores(model, x[held]) > 0) == y[held])
+    return LOGISTIC_GRID[int(np.argmax(right))]
+
+
+def compare_ticker_models(rows: pd.DataFrame) -> pd.DataFrame:
+    """Confusion counts, settings and model of every algorithm for the days of one ticker.
+
+    Features are scaled by the training rows; a missing one counts as their mean. Without
+    training rows every prediction is 0.
+    """
+    rows = rows.sort_values("day")
+    x, y, test = np.stack(rows["features"]).astype(float), rows["label"].to_numpy(), rows["is_test"].to_numpy()
+    if not test.any():
+        return pd.DataFrame(columns=["ticker", "algorithm", "tp", "fp", "fn", "tn", "settings", "model"])
+    known = np.where(np.isfinite(x), x, np.nan)[~test]
+    filled = np.isfinite(known).any(axis=0)
+    mean, spread_ = np.zeros(x.shape[1]), np.ones(x.shape[1])
+    mean[filled], spread_[filled] = np.nanmean(known[:, filled], axis=0), np.nanstd(known[:, filled], axis=0)
+    x = np.nan_to_num((x - mean) / np.where(spread_ > 0, spread_, 1.0), posinf=0.0, neginf=0.0)
+    out = []
+    for algorithm, (fit, settings) in ALGORITHMS.items():
+        model = None
+        if (~test).any():
+            settings = settings or tune_logistic(x[~test], y[~test])
+            model = fit(x[~test], y[~test], **settings)
+        guess = group_models.scores(model, x[test]) > 0 if model else np.zeros(test.sum(), bool)
+        truth = y[test] == 1
+        model = model and model | {"features": DIRECTION_FEATURES, "mean": mean.tolist(), "deviation": spread_.tolist()}
+        counts = [int(np.sum(c)) for c in (guess & truth, guess & ~truth, ~guess & truth, ~guess & ~truth)]
+        out.append((rows["ticker"].iloc[0], algorithm, *counts, json.dumps(settings), json.dumps(model)))
+    return pd.DataFrame(out, columns=["ticker", "algorithm", "tp", "fp", "fn", "tn", "settings", "model"])
+
+
+MODEL_COUNTS = "ticker string, algorithm string, tp bigint, fp bigint, fn bigint, tn bigint"
+
+
+def ticker_best_model(spark: SparkSession, base_dir: str, test_start: str = TEST_START) -> DataFrame:
+    """Four classifiers of the next session's direction per ticker, the best one marked.
+
+    A ticker has one row for each trading day, so all its folds and settings are fitted
+    in one task, and tickers in parallel. The best model of each ticker, its settings and
+    the scaling of its features are stored as JSON.
+    """
+    rows = direction_rows(spark, base_dir).select(
+        "ticker", "day", "label", F.array(*DIRECTION_FEATURES).alias("features"),
+        (F.col("day") >= F.lit(test_start).cast("date")).alias("is_test"),
+    )
+    schema = f"{MODEL_COUNTS}, settings string, model string"
+    folder = job_path(spark, "ticker-models", dataset_tag(base_dir))
+    write_table(rows.groupBy("ticker").applyInPandas(compare_ticker_models, schema), f"{folder}/compared")
+    compared = spark.read.schema(schema).parquet(f"{folder}/compared")
+
+    def ratio(top, bottom):
+        return F.when(bottom > 0, top / bottom)
+
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    measured = compared.withColumns({
+        "accuracy": ratio(tp + tn, tp + fp + fn + tn), "precision": ratio(tp, tp + fp), "recall": ratio(tp, tp + fn),
+        "f1": ratio(2 * tp, 2 * tp + fp + fn),
+    })
+    order = Window.partitionBy("ticker").orderBy(F.coalesce("f1", F.lit(0.0)).desc(), F.desc("accuracy"), "algorithm")
+    ranked = measured.withColumn("best", F.row_number().over(order) == 1)
+    write_table(ranked.where("best").select("ticker", "algorithm", "settings", "model"), f"{folder}/best")
+    return ranked.drop("settings", "model")
+
+
 def ticker_log_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily log return of close per ticker; the first row of each ticker is dropped."""
     px = prices(spark, base_dir).select("ticker", "trade_date", "close")
