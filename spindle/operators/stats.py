@@ -90,7 +90,8 @@ def ols(
     the (p+1)-sized normal equations are then solved on the driver.
 
     Returns one row per term ('intercept' first, then features) with coef,
-    std_err, t_value, p_value, ci_low, ci_high, and r_squared, f_stat and n.
+    std_err, t_value, p_value, ci_low, ci_high, and r_squared, f_stat and n. With no
+    more rows than features, all figures but n are null.
     """
     names = list(names or features)
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in [label, *features]]).dropna()
@@ -108,7 +109,7 @@ def ols(
         "ci_low double, ci_high double, r_squared double, f_stat double, n bigint"
     )
     if n <= p:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([(term, *[None] * 8, n) for term in ["intercept", *names]], schema)
     cxx = np.empty((p, p))
     for i in range(p):
         for j in range(i, p):
@@ -173,15 +174,15 @@ def factor_model(spark: SparkSession, df: DataFrame, label: str, terms: Sequence
         n = rows.count()
         left = n - len(terms) - 1
         fit = {r["term"]: r for r in ols(spark, rows, label, terms).collect()}
-        parts = {r["term"]: r for r in anova_sequential(spark, rows, label, terms).collect()} if fit else {}
+        parts = {r["term"]: r for r in anova_sequential(spark, rows, label, terms).collect()} if n > len(terms) else {}
     finally:
         rows.unpersist()
-    r2 = fit["intercept"]["r_squared"] if fit else None
+    r2 = fit["intercept"]["r_squared"]
     figures = ["coef", "std_err", "t_value", "p_value", "ci_low", "ci_high"]
     out = []
     for term in ["intercept", *terms]:
         shares = [parts[term][c] for c in ("sum_sq", "f_value", "p_value")] if term in parts else [None] * 3
-        out.append((term, *[fit[term][c] if fit else None for c in figures], None if term == "intercept" else 1, *shares, r2, n))
+        out.append((term, *[fit[term][c] for c in figures], None if term == "intercept" else 1, *shares, r2, n))
     rest = parts["residual"]["sum_sq"] if parts else None
     out.append(("residual", *[None] * 6, left if left >= 0 else None, rest, None, None, r2, n))
     return spark.createDataFrame(

@@ -17,7 +17,7 @@ WORD_RUNS = r"[\p{L}\p{N}]{2,}"
 #: White space of any script.
 WHITE_SPACE = r"(?U)\s+"
 # A sentence ends after '.', '!' or '?' followed by white space or the end of the text.
-SENTENCE_PIECES = r"(?s).+?(?:[.!?](?=\s|\z)|\z)"
+SENTENCE_PIECES = r"(?s).*?[.!?](?=\s|\z)|.+"
 
 
 def _c(c: str | Column) -> Column:
@@ -33,7 +33,7 @@ def tokens(text: str | Column, pattern: str = WORD_RUNS) -> Column:
 def sentences(text: str | Column) -> Column:
     """Sentences in text order, trimmed, empty pieces dropped."""
     pieces = F.regexp_extract_all(F.coalesce(_c(text), F.lit("")), F.lit(SENTENCE_PIECES), 0)
-    return F.filter(F.transform(pieces, lambda s: F.trim(s)), lambda s: s != "")
+    return F.filter(F.transform(pieces, lambda s: F.regexp_replace(s, r"^\s+|\s+$", "")), lambda s: s != "")
 
 
 def letters_only(text: str | Column) -> Column:

@@ -26,7 +26,7 @@ from spindle.operators.joins import lookup_roles
 from spindle.operators.ranking import top_k
 from spindle.operators.stats import ols, pearson
 from spindle.session import dataset_tag, job_path
-from spindle.sources.sinks import write_partitions, write_table
+from spindle.sources.sinks import write_table
 from spindle.sources.tables import read_table
 
 FLEET_TABLES = {"yellow": "yellow_trips", "green": "green_trips"}
@@ -78,8 +78,9 @@ def load_trip_fleets(spark: SparkSession, base_dir: str) -> DataFrame:
         "pu_zone", "pu_borough", "do_zone", "do_borough", "fare_amount", "tip_amount",
     )
     path = job_path(spark, "taxi", dataset_tag(base_dir), "trips")
-    write_partitions(out, path, ["fleet"])
-    return spark.read.parquet(path).select(*out.columns)
+    # The whole table is replaced, so a fleet without trips keeps no old ones.
+    out.write.mode("overwrite").partitionBy("fleet").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
 # ---------------------------------------------------------------- report sections
