@@ -8,6 +8,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindle.session import checkpointed
+
 
 def scaling_stats(df: DataFrame, columns: Sequence[str], population: bool = True) -> dict[str, tuple[float, float]]:
     """Mean and standard deviation of each column, from one aggregation."""
@@ -93,16 +95,34 @@ def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True, limi
     return df.withColumns(out)
 
 
-def label_encode(df: DataFrame, columns: Sequence[str], limit: int = 10_000) -> DataFrame:
-    """Categories to integer codes 0.. in sorted order (unseen or null values give null)."""
-    from spindle.operators.aggregate import distinct_values
+def value_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Number the distinct non-null values of each column from 0 in order of code points.
 
-    out = {}
+    Returns ``column``, ``value`` (as text) and ``code``. Values are sorted in ranges and
+    each range starts after the ones before it, so there may be any number of them.
+    """
+    listed = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns]))
+    values = df.select(listed.alias("v")).select("v.*").where("value IS NOT NULL").distinct()
+    ranged = checkpointed(values.repartitionByRange("column", "value").withColumn("__range", F.spark_partition_id()))
+    before = Window.partitionBy("column").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("column", "__range").agg(F.count("*").alias("__n"))
+    starts = starts.select("column", "__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    place = F.row_number().over(Window.partitionBy("column", "__range").orderBy("value")) - 1
+    numbered = ranged.join(starts, ["column", "__range"])
+    return numbered.select("column", "value", (F.col("__start") + place).cast("int").alias("code"))
+
+
+def label_encode(df: DataFrame, columns: Sequence[str], codes: DataFrame | None = None) -> DataFrame:
+    """Replace the values of ``columns`` by their codes, by default those of ``value_codes``.
+
+    Null and values that ``codes`` lacks become null.
+    """
+    codes = value_codes(df, columns) if codes is None else codes
+    out = df
     for c in columns:
-        values = distinct_values(df, c, limit)
-        mapping = F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-        out[c] = F.try_element_at(mapping, F.col(c))
-    return df.withColumns(out)
+        known = codes.where(F.col("column") == c).select(F.col("value").alias("__value"), F.col("code").alias("__code"))
+        out = out.join(known, F.col(c).cast("string") == F.col("__value"), "left").withColumn(c, F.col("__code")).drop("__value", "__code")
+    return out
 
 
 def minmax_scale(df: DataFrame, column: str, lo: float = 0.0, hi: float = 1.0, name: str | None = None) -> DataFrame:

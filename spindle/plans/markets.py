@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from spindle.functions.columns import closed_higher, utc_day, utc_hour_start
 from spindle.operators import group_models
 from spindle.operators.clean import recode_values
-from spindle.operators.stats import group_pairs, ols, pearson, t_quantile_udf
+from spindle.operators.effects import indicator_effects
+from spindle.operators.stats import group_pairs, ols, pearson, t_quantile_udf, t_two_sided_p_udf
 from spindle.operators.text import LETTER_RUNS, letters_only, lexicon_scores, tokens, without_stopwords
 from spindle.operators.timeseries import (
     chronological_blocks,
@@ -252,6 +253,69 @@ def ticker_log_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.where(F.col("__i") > 1).select("ticker", "trade_date", "close", "log_return")
 
 
+def sentiment_return_lead_lag(spark: SparkSession, base_dir: str, lags: int = 5) -> DataFrame:
+    """Correlation of a ticker's sentiment with its returns some sessions later or earlier.
+
+    Posts count for the first session on or after their day. Sentiment and returns are
+    one row per ticker and session before they meet, once for each lag. Undefined
+    figures are null.
+    """
+    sessions = ticker_log_returns_by_session(spark, base_dir)
+    posts = scored_distinct_posts(spark, base_dir).select(
+        "tweet_id", utc_day("post_date").alias("day"),
+        (F.col("sentiment.compound") * (1 + F.col("comment_num") + F.col("retweet_num") + F.col("like_num"))).alias("weighted"),
+    )
+    daily = ticker_links(spark, base_dir).join(posts, "tweet_id").groupBy("ticker", "day").agg(
+        F.sum("weighted").alias("total"), F.count("weighted").alias("posts")
+    )
+    # Days and sessions in one timeline: every day looks ahead to the next session.
+    timeline = daily.withColumn("place", F.lit(None).cast("int")).unionByName(
+        sessions.select("ticker", "day", F.lit(None).cast("double").alias("total"), F.lit(None).cast("long").alias("posts"), "place")
+    )
+    ahead = Window.partitionBy("ticker").orderBy("day", F.col("place").isNotNull()).rowsBetween(0, Window.unboundedFollowing)
+    span = Window.partitionBy("ticker")
+    placed = timeline.select(
+        "ticker", "day", "total", "posts", F.first("place", ignorenulls=True).over(ahead).alias("place"),
+        F.min(F.when(F.col("place").isNotNull(), F.col("day"))).over(span).alias("first_day"),
+    ).where("posts IS NOT NULL AND day >= first_day")
+    sentiment = placed.groupBy("ticker", "place").agg((F.sum("total") / F.sum("posts")).alias("sentiment"))
+    shifted = sessions.select("ticker", "place").join(sentiment, ["ticker", "place"], "left").select(
+        "ticker", "sentiment", "place", F.explode(F.sequence(F.lit(-lags), F.lit(lags))).alias("lag")
+    ).withColumn("place", F.col("place") + F.col("lag"))
+    pairs = shifted.join(sessions.select("ticker", "place", "log_return"), ["ticker", "place"], "left")
+    both = F.col("sentiment").isNotNull() & F.col("log_return").isNotNull()
+    x, y = F.when(both, F.col("sentiment")), F.when(both, F.col("log_return"))
+    found = pairs.groupBy("ticker", "lag").agg(F.count_if(both).alias("pairs"), pearson(x, y).alias("correlation"))
+    r, freedom = F.col("correlation"), F.col("pairs") - 2
+    t = F.when((freedom > 0) & (F.abs(r) < 1), r * F.sqrt(freedom / (1 - r * r)))
+    p = F.when(t.isNotNull(), t_two_sided_p_udf(t, freedom.cast("double"))).when((freedom > 0) & (F.abs(r) >= 1), 0.0)
+    return found.select("ticker", "lag", "pairs", "correlation", p.alias("p_value"))
+
+
+def ticker_log_returns_by_session(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All sessions of each ticker, numbered from 1, with their log return (none for the first)."""
+    px = prices(spark, base_dir).select("ticker", F.col("trade_date").alias("day"), "close")
+    order = Window.partitionBy("ticker").orderBy("day")
+    return px.select("ticker", "day", log_return("close", "ticker", "day").alias("log_return"), F.row_number().over(order).alias("place"))
+
+
+def post_reach_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What writer, hour and tickers add to the reactions that a post gets.
+
+    Ridge regression on a 0/1 indicator for every writer, hour of day and ticker, by
+    ``indicator_effects``. Posts without a writer count as those of one.
+    """
+    posts = distinct_posts(spark, base_dir).select(
+        "tweet_id", "writer", F.hour(utc_hour_start("post_date")).cast("string").alias("hour"),
+        (F.col("comment_num") + F.col("retweet_num") + F.col("like_num")).cast("double").alias("reach"),
+    )
+    linked = ticker_links(spark, base_dir).where("ticker IS NOT NULL").groupBy("tweet_id").agg(F.collect_set("ticker").alias("tickers"))
+    tickers = F.transform(F.coalesce("tickers", F.array()), lambda t: F.struct(F.lit("ticker").alias("kind"), t.alias("value")))
+    hour = F.array(F.struct(F.lit("hour").alias("kind"), F.col("hour").alias("value")))
+    rows = posts.join(linked, "tweet_id", "left").withColumn("indicators", F.array_sort(F.concat(hour, tickers)))
+    return indicator_effects(spark, rows, "writer", "indicators", "reach").withColumnRenamed("rows", "posts")
+
+
 def closed_higher_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag sessions that closed above the open and carry the next session's flag."""
     px = prices(spark, base_dir).select("ticker", "trade_date", closed_higher("open", "close").alias("closed_higher"))
