@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,6 +113,15 @@ def value_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.select("column", "value", (F.col("__start") + place).cast("int").alias("code"))
 
 
+def sparse_vector(size: int):
+    """A function of two array columns, ascending positions and their values, that gives a sparse vector."""
+    @F.udf(VectorUDT())
+    def made(positions, values):
+        return Vectors.sparse(size, positions, values)
+
+    return made
+
+
 def label_encode(df: DataFrame, columns: Sequence[str], codes: DataFrame | None = None) -> DataFrame:
     """Replace the values of ``columns`` by their codes, by default those of ``value_codes``.
 

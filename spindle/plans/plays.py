@@ -7,10 +7,16 @@ each play into its role pairs and grouping, so the work is linear in plays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spindle.operators.features import sparse_vector, value_codes
 from spindle.operators.graph import maximal_cliques, ward_two_groups
+from spindle.operators.models import kmeans_best
+from spindle.operators.ranking import top_k
+from spindle.session import checkpointed
 from spindle.sources.tables import read_table
 
 MIN_PAIR_PLAYS = 5
@@ -96,6 +102,53 @@ def player_maximal_cliques(spark: SparkSession, base_dir: str) -> DataFrame:
     return maximal_cliques(edges)
 
 
+def profile_clusters(profiles: DataFrame, k: int, seeds: Sequence[int] = range(1, 9)) -> DataFrame:
+    """``profiles`` (``player``, ``total``, ``features``) with a ``cluster`` of similar ones.
+
+    The best of several k-means runs. A run can leave clusters empty, for example if
+    profiles are equal; players with companions then get a cluster of their own, so
+    there are ``k`` clusters or one per player.
+    """
+    model, _ = kmeans_best(profiles, "features", k, seeds)
+    found = checkpointed(model.transform(profiles).drop("features"))
+    missing = min(k, found.count()) - found.select("cluster").distinct().count()
+    if missing == 0:
+        return found
+    spare = found.withColumn("place", F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("total"), "player"))).where("place > 1")
+    alone = top_k(spare, [], [F.desc("total"), F.col("player")], missing, "extra").select("player", "extra")
+    return found.join(alone, "player", "left").withColumn("cluster", F.coalesce(F.col("extra") + k, "cluster")).drop("extra")
+
+
+def player_team_recovery(spark: SparkSession, base_dir: str, k: int = 30) -> DataFrame:
+    """Players clustered by whom they interact with, and whether a cluster's main team is theirs."""
+    p = plays(spark, base_dir)
+    roles = [(F.col(f"player{i}_name").alias("player"), F.col(f"player{i}_team").alias("team")) for i in (1, 2, 3)]
+
+    def main_team(rows: DataFrame, key: str) -> DataFrame:
+        counts = rows.where("team IS NOT NULL").groupBy(key, "team").agg(F.count("*").alias("n"))
+        return counts.groupBy(key).agg(F.min(F.struct((-F.col("n")).alias("n"), "team"))["team"].alias("team"))
+
+    meetings = []
+    for x, y in ((1, 2), (1, 3), (2, 3)):
+        a, b = F.col(f"player{x}_name"), F.col(f"player{y}_name")
+        meetings += [F.when(a != b, F.struct(m.alias("player"), n.alias("other"))) for m, n in ((a, b), (b, a))]
+    met = p.select(F.explode(F.array_compact(F.array(*meetings))).alias("m")).groupBy("m.player", "m.other").agg(F.count("*").alias("n"))
+    met = checkpointed(met)
+    codes = checkpointed(value_codes(met, ["player"]).select(F.col("value").alias("other"), "code"))
+    width = codes.count()
+    if width == 0:
+        return spark.createDataFrame([], "player string, total long, team string, cluster int, cluster_team string, matches boolean")
+    profile = F.sort_array(F.collect_list(F.struct("code", F.col("n").cast("double").alias("n"))))
+    profiles = met.join(codes, "other").groupBy("player").agg(F.sum("n").alias("total"), profile.alias("cells"))
+    sparse = sparse_vector(width)(F.col("cells.code"), F.col("cells.n"))
+    clusters = profile_clusters(profiles.select("player", "total", sparse.alias("features")).coalesce(8), k)
+    seen = p.select(F.explode(F.array(*[F.struct(*r) for r in roles])).alias("r")).select("r.*").where("player IS NOT NULL")
+    players = checkpointed(clusters.join(main_team(seen, "player"), "player", "left"))
+    named = players.join(main_team(players, "cluster").withColumnRenamed("team", "cluster_team"), "cluster", "left")
+    matches = F.coalesce(F.col("team") == F.col("cluster_team"), F.lit(False)).alias("matches")
+    return named.select("player", "total", "team", F.col("cluster").cast("int"), "cluster_team", matches)
+
+
 def team_conference_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two groups of teams by Ward clustering of their interaction-matrix rows."""
     return ward_two_groups(team_interaction_matrix(spark, base_dir), "team_a", "team_b", "value")

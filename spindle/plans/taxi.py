@@ -9,12 +9,13 @@ zone lookup afterwards, so the trip rows themselves are never joined.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from statistics import NormalDist
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -640,6 +641,43 @@ def compare_linear_models(spark: SparkSession, data: DataFrame, numeric: list[st
     )
 
 
+#: Days of trips that a forecast may use.
+HISTORY_DAYS = 24
+
+
+def zone_demand_forecast(spark: SparkSession, base_dir: str, start: str = "2023-03-25") -> DataFrame:
+    """Trips per pickup zone and hour in the seven days from ``start``: real, a week before, and forecast.
+
+    The forecast is halfway between the mean of the same weekday and hour and that of
+    the same hour on all days. Trips are counted once, by zone, hour and weekday.
+    """
+    first = dt.date.fromisoformat(start)
+    trips = None
+    for fleet, table in FLEET_TABLES.items():
+        rows = resolve_columns(read_table(spark, base_dir, table), TIME_COLUMNS)
+        span = [F.lit(first + dt.timedelta(days=d)).cast("timestamp_ntz") for d in (-HISTORY_DAYS, 7)]
+        rows = rows.where((F.col("pickup_ts") >= span[0]) & (F.col("pickup_ts") < span[1])).dropDuplicates()
+        rows = rows.select(F.col("PULocationID").alias("zone_id"), F.hour("pickup_ts").alias("hour"), F.to_date("pickup_ts").alias("on"))
+        trips = rows if trips is None else trips.unionByName(rows)
+    after = F.date_diff("on", F.lit(first))
+    counted = trips.withColumn("after", after).withColumn("ahead", F.pmod("after", F.lit(7))).groupBy("zone_id", "hour", "ahead").agg(
+        F.count_if(F.col("after") >= 0).alias("trips"), F.count_if(F.col("after") == F.col("ahead") - 7).alias("last_week"),
+        F.count_if(F.col("after") < 0).alias("past"),
+    )
+    zones = read_zones(spark, base_dir).select(F.col("LocationID").cast("long").alias("zone_id")).distinct()
+    cells = zones.select("zone_id", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("ahead")).select(
+        "zone_id", "ahead", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")
+    )
+    filled = cells.join(counted, ["zone_id", "hour", "ahead"], "left").fillna(0)
+    weekdays = F.array(*[F.lit(len(range(ahead - 7, -HISTORY_DAYS - 1, -7))) for ahead in range(7)])
+    same_weekday = F.col("past") / F.get(weekdays, F.col("ahead"))
+    all_days = F.sum("past").over(Window.partitionBy("zone_id", "hour")) / HISTORY_DAYS
+    return filled.select(
+        "zone_id", F.date_add(F.lit(first), F.col("ahead")).alias("day"), "hour", "trips", "last_week",
+        ((same_weekday + all_days) / 2).alias("forecast"),
+    )
+
+
 HOURLY_DEMAND_SQL = """
 SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, CAST(COUNT(*) AS DOUBLE) AS demand,
        AVG(trip_distance) AS mean_distance, AVG(passenger_count) AS mean_passengers,
