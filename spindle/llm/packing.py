@@ -27,7 +27,7 @@ LENGTH, OPEN_BINS, END_ID = 4096, 4096, 1
 DOCS_PER_TASK = 50_000
 #: Documents that a task packs from the longest to the shortest.
 DOCS_PER_RUN = 10_000
-#: Bytes of encoded words that a worker remembers; half of them go when they weren't used for long.
+#: Bytes of encoded words that a task remembers; half of them go when they weren't used for long.
 REMEMBERED = 100 << 20
 #: Bytes of memory for a word besides its letters and ids.
 ENTRY = 180
@@ -111,10 +111,12 @@ class WordEncoder:
         unused = len(self.tokenizer.get_vocab())
         ranks.update({bytes([b]): unused + b for b in range(256) if bytes([b]) not in ranks})
         self.merge = tiktoken.Encoding("plain", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
-        self.recent: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
         self.marks: dict[bytes, bytes] = {b"": b""}
-        self.size = 0
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of words."""
+        self.recent, self.older, self.size = {}, {}, 0
 
     def _other(self, words: list[bytes]) -> list[bytes]:
         """Ids of words of any kind."""
@@ -171,17 +173,19 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, doc_id:
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(vocabulary)
         for batch in batches:
             for first in range(0, batch.num_rows, SLICE):
                 part = batch.slice(first, SLICE)
                 out: list[list] = [[], [], [], [], [], []]
-                for number, ids in zip(part.column(0).to_pylist(), word_encoder(vocabulary).encode(part.column(1).to_pylist())):
+                for number, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
                     for k, at in enumerate(range(0, len(ids), 4 * length)):
                         piece = ids[at : at + 4 * length]
                         for column, value in zip(out, (number, k, at // 4, len(piece) // 4, zlib.crc32(piece), piece)):
                             column.append(value)
                 types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], names=names)
+        encoder.forget()  # the worker lives on, and other stages need its memory
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), body(text).alias(BODY))
