@@ -28,7 +28,7 @@ DOCS_PER_TASK = 50_000
 #: Documents that a task packs from the longest to the shortest.
 DOCS_PER_RUN = 10_000
 #: Bytes of encoded words that a task remembers; half of them go when they weren't used for long.
-REMEMBERED = 100 << 20
+REMEMBERED = 32 << 20
 #: Bytes of memory for a word besides its letters and ids.
 ENTRY = 180
 #: Groups of punctuation marks at the ends of words that it remembers.
@@ -165,8 +165,13 @@ def word_encoder(path: str) -> WordEncoder:
     return _encoders[path]
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and ``ids`` of every piece.
+def token_pieces(
+    docs: DataFrame, vocabulary: str, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text", with_ids: bool = True
+) -> DataFrame:
+    """``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if wanted, ``ids`` of every piece.
+
+    ``ids`` are little-endian 16-bit numbers, which hold every id of a vocabulary below
+    65,536; the checksum is that of 32-bit ones.
 
     Only documents above ``length`` tokens are cut; all pieces but the last are
     full. Null and empty texts have the end id alone.
@@ -181,15 +186,17 @@ def token_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH, doc_id:
                 for number, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
                     for k, at in enumerate(range(0, len(ids), 4 * length)):
                         piece = ids[at : at + 4 * length]
-                        for column, value in zip(out, (number, k, at // 4, len(piece) // 4, zlib.crc32(piece), piece)):
+                        short = np.frombuffer(piece, "<u4").astype("<u2").tobytes() if with_ids else None
+                        for column, value in zip(out, (number, k, at // 4, len(piece) // 4, zlib.crc32(piece), short)):
                             column.append(value)
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t, _ in zip(out, types, names)], names=names)
         encoder.forget()  # the worker lives on, and other stages need its memory
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+    fields = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
+    names = [field.split()[0] for field in fields.split(", ")]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), body(text).alias(BODY))
-    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
+    return rows.mapInArrow(cut, fields)
 
 
 def pack(pieces: DataFrame, tasks: int, runs: int = 1, length: int = LENGTH, open_bins: int = OPEN_BINS) -> DataFrame:
@@ -223,10 +230,9 @@ def pack(pieces: DataFrame, tasks: int, runs: int = 1, length: int = LENGTH, ope
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = LENGTH, with_ids: bool = False) -> DataFrame:
     """Where every piece of every document lies in the packed sequences.
 
-    ``with_ids`` also returns the token ids of each piece, to be written out.
+    ``with_ids`` also returns the token ids of each piece as ``token_pieces`` does, to be written out.
     """
     count = docs.count()
     tasks = max(1, -(-count // DOCS_PER_TASK))
     runs = max(1, -(-count // tasks // DOCS_PER_RUN))
-    pieces = token_pieces(docs, vocabulary, length)
-    return pack(pieces if with_ids else pieces.drop("ids"), tasks, runs, length)
+    return pack(token_pieces(docs, vocabulary, length, with_ids=with_ids), tasks, runs, length)
