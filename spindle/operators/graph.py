@@ -1,22 +1,17 @@
-"""Graph operators on edge tables and small hierarchical clustering.
+"""Graph operators on edge tables.
 
 ``maximal_cliques`` runs one Bron-Kerbosch search per vertex: vertex v owns
 the cliques whose earliest member (by degree, then name) is v, so every
 maximal clique is reported exactly once, and each task only sees v's
-neighbourhood. ``linkage`` is an agglomerative merge over a bounded number
-of points (teams, or cluster centres), used where the input is an aggregate
-whose size is fixed by the domain and is checked before it is gathered.
+neighbourhood.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LOCAL_POINTS = 2_000
-
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Both directions of every non-loop edge, once each."""
@@ -65,94 +60,3 @@ def maximal_cliques(edges: DataFrame, src: str = "src", dst: str = "dst") -> Dat
         })
 
     return rows.groupBy("v").applyInPandas(search, "members array<string>, size int")
-
-
-def linkage(points: np.ndarray, method: str = "ward", weights: np.ndarray | None = None) -> list[tuple[int, int, float, int]]:
-    """Agglomerative merges (left, right, height, size) by Lance-Williams updates.
-
-    Leaves are 0..n-1 and merged clusters get ids n, n+1, ... (the usual
-    linkage-matrix convention). Ward heights are the square-root Ward
-    distances. ``weights`` give leaf sizes (e.g. members per cluster centre).
-    """
-    x = np.asarray(points, dtype=float)
-    n = len(x)
-    if n > MAX_LOCAL_POINTS:
-        raise ValueError(f"linkage over {n} points exceeds the local limit {MAX_LOCAL_POINTS}")
-    size = np.ones(n) if weights is None else np.asarray(weights, dtype=float)
-    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
-    if method == "ward":
-        d = d ** 2
-    np.fill_diagonal(d, np.inf)
-    ids = list(range(n))
-    alive = np.ones(n, dtype=bool)
-    merges = []
-    next_id = n
-    for _ in range(n - 1):
-        masked = np.where(alive[:, None] & alive[None, :], d, np.inf)
-        i, j = np.unravel_index(np.argmin(masked), masked.shape)
-        if i > j:
-            i, j = j, i
-        h = masked[i, j]
-        si, sj = size[i], size[j]
-        if method == "complete":
-            new = np.maximum(d[i], d[j])
-        elif method == "single":
-            new = np.minimum(d[i], d[j])
-        elif method == "average":
-            new = (si * d[i] + sj * d[j]) / (si + sj)
-        else:
-            sk = size
-            new = ((si + sk) * d[i] + (sj + sk) * d[j] - sk * h) / (si + sj + sk)
-        merges.append((ids[i], ids[j], float(np.sqrt(h) if method == "ward" else h), int(si + sj)))
-        d[i, :] = new
-        d[:, i] = new
-        d[i, i] = np.inf
-        alive[j] = False
-        d[j, :] = np.inf
-        d[:, j] = np.inf
-        size[i] = si + sj
-        ids[i] = next_id
-        next_id += 1
-    return merges
-
-
-def cut_tree(merges: list[tuple[int, int, float, int]], n: int, k: int) -> np.ndarray:
-    """Flat labels 0..k-1 from the first n - k merges; labels follow the smallest leaf."""
-    parent = list(range(2 * n))
-
-    def find(a: int) -> int:
-        while parent[a] != a:
-            parent[a] = parent[parent[a]]
-            a = parent[a]
-        return a
-
-    for step, (a, b, _, _) in enumerate(merges[: max(n - k, 0)]):
-        new = n + step
-        parent[find(a)] = new
-        parent[find(b)] = new
-    roots = [find(i) for i in range(n)]
-    order = {}
-    for r in roots:
-        order.setdefault(r, len(order))
-    return np.array([order[r] for r in roots])
-
-
-def ward_two_groups(matrix: DataFrame, row: str, col: str, value: str, k: int = 2) -> DataFrame:
-    """Ward clustering of the rows of a (long-form, zero-filled) square matrix into k groups.
-
-    The matrix has one row per entity (e.g. a team), so its size is checked
-    and it is clustered in a single pandas task.
-    """
-    n = matrix.select(row).distinct().count()
-    if n > MAX_LOCAL_POINTS:
-        raise ValueError(f"{n} matrix rows exceed the local limit {MAX_LOCAL_POINTS}")
-    cells = matrix.select(F.col(row).alias("r"), F.col(col).alias("c"), F.col(value).cast("double").alias("v"))
-
-    def cluster(pdf: pd.DataFrame) -> pd.DataFrame:
-        wide = pdf.pivot_table(index="r", columns="c", values="v", aggfunc="sum", fill_value=0.0)
-        names = sorted(set(wide.index) | set(wide.columns))
-        wide = wide.reindex(index=names, columns=names, fill_value=0.0)
-        labels = cut_tree(linkage(wide.to_numpy(), "ward"), len(names), k)
-        return pd.DataFrame({"team": names, "group": labels.astype("int32")})
-
-    return cells.withColumn("__g", F.lit(0)).groupBy("__g").applyInPandas(cluster, "team string, group int")

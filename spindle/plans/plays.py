@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindle.operators.features import sparse_vector, value_codes
-from spindle.operators.graph import maximal_cliques, ward_two_groups
+from spindle.operators.graph import maximal_cliques
+from spindle.operators.hierarchy import cut_tree, merge_tree
 from spindle.operators.models import kmeans_best
 from spindle.operators.ranking import top_k
 from spindle.session import checkpointed
@@ -149,9 +151,19 @@ def player_team_recovery(spark: SparkSession, base_dir: str, k: int = 30) -> Dat
     return named.select("player", "total", "team", F.col("cluster").cast("int"), "cluster_team", matches)
 
 
-def team_conference_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+def team_conference_clusters(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     """Two groups of teams by Ward clustering of their interaction-matrix rows."""
-    return ward_two_groups(team_interaction_matrix(spark, base_dir), "team_a", "team_b", "value")
+    matrix = checkpointed(team_interaction_matrix(spark, base_dir))
+    codes = checkpointed(value_codes(matrix, ["team_a"]).select(F.col("value").alias("team"), F.col("code").cast("long").alias("id")))
+    cells = matrix.join(codes.select(F.col("team").alias("team_b"), "id"), "team_b").groupBy("team_a").agg(
+        F.sort_array(F.collect_list(F.struct("id", F.col("value").cast("double").alias("value")))).alias("cells")
+    )
+    dense = vector_to_array(sparse_vector(codes.count())(F.col("cells.id"), F.col("cells.value")))
+    rows = cells.join(codes.withColumnRenamed("team", "team_a"), "team_a").select("id", dense.alias("x"))
+    found = cut_tree(checkpointed(merge_tree(rows, "id", "x", "ward")), codes, k)
+    # k rows at most.
+    numbers = found.select("cluster").distinct().select("cluster", (F.row_number().over(Window.orderBy("cluster")) - 1).alias("group"))
+    return found.join(numbers, "cluster").join(codes, "id").select("team", "group")
 
 
 # ---------------------------------------------------------------- expected results in DuckDB SQL

@@ -56,3 +56,71 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
     if diff.any():
         i = int(np.argmax(diff.to_numpy()))
         raise AssertionError(f"first differing row {i}:\nactual   {a.iloc[i].to_dict()}\nexpected {e.iloc[i].to_dict()}")
+
+
+def linkage(points: np.ndarray, method: str = "ward", weights: np.ndarray | None = None) -> list[tuple[int, int, float, int]]:
+    """Agglomerative merges (left, right, height, size) by Lance-Williams updates.
+
+    Leaves are 0..n-1 and merged clusters get ids n, n+1, ... (the usual
+    linkage-matrix convention). Ward heights are the square-root Ward
+    distances. ``weights`` give leaf sizes (e.g. members per cluster centre).
+    """
+    x = np.asarray(points, dtype=float)
+    n = len(x)
+    size = np.ones(n) if weights is None else np.asarray(weights, dtype=float)
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    if method == "ward":
+        d = d ** 2
+    np.fill_diagonal(d, np.inf)
+    ids = list(range(n))
+    alive = np.ones(n, dtype=bool)
+    merges = []
+    next_id = n
+    for _ in range(n - 1):
+        masked = np.where(alive[:, None] & alive[None, :], d, np.inf)
+        i, j = np.unravel_index(np.argmin(masked), masked.shape)
+        if i > j:
+            i, j = j, i
+        h = masked[i, j]
+        si, sj = size[i], size[j]
+        if method == "complete":
+            new = np.maximum(d[i], d[j])
+        elif method == "single":
+            new = np.minimum(d[i], d[j])
+        elif method == "average":
+            new = (si * d[i] + sj * d[j]) / (si + sj)
+        else:
+            sk = size
+            new = ((si + sk) * d[i] + (sj + sk) * d[j] - sk * h) / (si + sj + sk)
+        merges.append((ids[i], ids[j], float(np.sqrt(h) if method == "ward" else h), int(si + sj)))
+        d[i, :] = new
+        d[:, i] = new
+        d[i, i] = np.inf
+        alive[j] = False
+        d[j, :] = np.inf
+        d[:, j] = np.inf
+        size[i] = si + sj
+        ids[i] = next_id
+        next_id += 1
+    return merges
+
+
+def cut_tree(merges: list[tuple[int, int, float, int]], n: int, k: int) -> np.ndarray:
+    """Flat labels 0..k-1 from the first n - k merges; labels follow the smallest leaf."""
+    parent = list(range(2 * n))
+
+    def find(a: int) -> int:
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    for step, (a, b, _, _) in enumerate(merges[: max(n - k, 0)]):
+        new = n + step
+        parent[find(a)] = new
+        parent[find(b)] = new
+    roots = [find(i) for i in range(n)]
+    order = {}
+    for r in roots:
+        order.setdefault(r, len(order))
+    return np.array([order[r] for r in roots])

@@ -6,9 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spindle.operators.graph import cut_tree, linkage
 from spindle.plans import embeddings, plays, taxi
-from tests.helpers import duck
+from tests.helpers import cut_tree, duck, linkage
 
 
 @pytest.fixture(scope="module")
