@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from spindle.operators import graph
+from spindle.operators.hierarchy import cut_tree, merge_tree
 from spindle.plans import artists as ar
 from spindle.plans import lyrics as ly
 from spindle.plans import plays as pl
@@ -81,11 +82,12 @@ def test_player_cliques_match_brute_force(spark, sf01):
         assert all((a, b) in set(edges) for a, b in itertools.combinations(c, 2))
 
 
-def test_linkage_golden():
-    pts = np.array([[0.0], [1.0], [5.0], [6.0], [20.0]])
-    merges = graph.linkage(pts, "complete")
-    assert merges[0][:2] == (0, 1) and merges[0][2] == 1.0
-    labels = graph.cut_tree(merges, 5, 2)
+def test_linkage_golden(spark):
+    pts = spark.createDataFrame([(i, [x]) for i, x in enumerate([0.0, 1.0, 5.0, 6.0, 20.0])], "id long, x array<double>")
+    tree = merge_tree(pts, "id", "x")
+    first = tree.orderBy("step").first()
+    assert (first.left, first.right) == (0, 1) and first.height == 1.0
+    labels = [r.cluster for r in cut_tree(tree, pts, 2).orderBy("id").collect()]
     assert len(set(labels[:4])) == 1 and labels[4] != labels[0]
 
 

@@ -67,3 +67,12 @@ def test_entities_are_numbered_and_labelled(spark, sf01):
 def test_cooccurrence_counts_sentences(spark, sf01):
     pairs = d.name_cooccurrence(spark, sf01).toPandas()
     assert (pairs.name_a < pairs.name_b).all() and (pairs.sentences >= 3).all()
+
+
+def test_long_names_in_a_long_text(spark):
+    # Made-up names and text for the test.
+    long_name = "The Old North Harbour Trust of Wexmoor"
+    lexicon = spark.createDataFrame([(long_name, "ORG"), ("Wexmoor", "PLACE")], "entry string, label string")
+    texts = spark.createDataFrame([(1, "so it goes " * 50_000 + long_name + ", near Wexmoor."), (2, None)], "doc_id long, text string")
+    found = d.name_mentions(texts, lexicon, ["doc_id"]).orderBy("start").collect()
+    assert [(r.doc_id, r.start, r.name) for r in found] == [(1, 150_001, long_name), (1, 150_009, "Wexmoor")]
