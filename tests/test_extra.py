@@ -42,6 +42,16 @@ def test_complaint_network_laws(spark, sf01):
     assert out.prediction.isin([0, 1]).all() and out.complaint_id.is_unique
 
 
+def test_complaint_network_learns_from_bounded_parts(spark, sf01, monkeypatch):
+    from pyspark.ml import Pipeline
+
+    parts, fit = [], Pipeline.fit
+    monkeypatch.setattr(d, "TRAINED_TOGETHER", 50, raising=False)
+    monkeypatch.setattr(Pipeline, "fit", lambda self, rows: parts.extend(rows.rdd.glom().map(len).collect()) or fit(self, rows))
+    d.complaint_response_network(spark, sf01)
+    assert sum(parts) > 400 and max(parts) < 100
+
+
 # made-up names and complaints for the test
 LEXICON = [("Oslo", None, "GPE"), ("Oslo Trust Bank", None, "ORG"), ("Ann Lee", None, "PERSON"), ("mice", "mouse", None)]
 
