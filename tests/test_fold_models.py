@@ -55,7 +55,11 @@ def test_image_networks(spark):
     assert never.positives == 0 and never.accuracy == 1 and never.ci_low == never.ci_high == 1
 
 
-def test_player_clusters_are_as_tight_as_wards(spark, sf01):
+@pytest.mark.parametrize("width", [2048, 256])
+def test_player_clusters_are_as_tight_as_wards(spark, sf01, width, monkeypatch):
+    sizes, cluster = [], plays.profile_clusters
+    monkeypatch.setattr(plays, "PROFILE_WIDTH", width, raising=False)
+    monkeypatch.setattr(plays, "profile_clusters", lambda rows, k: sizes.append(rows.first()["features"].size) or cluster(rows, k))
     found = plays.player_team_recovery(spark, sf01).toPandas().set_index("player").sort_index()
     roles = duck(sf01, """
         WITH r AS (SELECT game_id, eventnum, unnest([player1_name, player2_name, player3_name]) AS p, unnest([1, 2, 3]) AS i FROM game_plays)
@@ -66,7 +70,7 @@ def test_player_clusters_are_as_tight_as_wards(spark, sf01):
     def spread(labels):
         return sum(((profile[labels == c] - profile[labels == c].mean()) ** 2).to_numpy().sum() for c in np.unique(labels))
 
-    assert found.cluster.nunique() == 30
+    assert sizes[0] <= width and found.cluster.nunique() == 30
     assert spread(found.cluster.to_numpy()) <= 1.1 * spread(cut_tree(linkage(profile.to_numpy()), len(profile), 30))
     teams = found[found.team.notna()].groupby("cluster").team.agg(lambda t: t.value_counts().sort_index().idxmax())
     assert all(r.matches == (r.team == r.cluster_team) and teams[r.cluster] == r.cluster_team for r in found.itertuples())
