@@ -222,9 +222,15 @@ def named(texts: Iterable[tuple[str, str]]) -> np.ndarray:
     return hashed_further(hashes([f"{host}\n{text}" for host, text in texts]))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Rising distinct values, many times faster than ``np.unique`` on hashes."""
+    rising = np.sort(values)
+    return rising[np.concatenate([[True], rising[1:] != rising[:-1]])[: len(rising)]]
+
+
 def cut(values: np.ndarray, bits: int, shares: int) -> pa.Array:
     """Distinct values of so many bits, packed in ``shares`` ranges."""
-    found = np.unique(values)
+    found = distinct(values)
     ends = np.array([(s << bits) // shares for s in range(1, shares)], np.uint64)
     return pa.array([packed(part) for part in np.split(found, np.searchsorted(found, ends))], pa.binary())
 
@@ -232,7 +238,9 @@ def cut(values: np.ndarray, bits: int, shares: int) -> pa.Array:
 def packed(values: np.ndarray) -> bytes:
     """Rising numbers in little space: the bytes of their differences, the high ones first."""
     steps = np.diff(values, prepend=np.uint64(0))
-    return zlib.compress(steps.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    # Only runs of zeros are worth a search.
+    made = zlib.compressobj(strategy=zlib.Z_RLE)
+    return made.compress(steps.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()) + made.flush()
 
 
 def unpacked(data: bytes) -> np.ndarray:
@@ -282,7 +290,7 @@ def _shared(rows: pa.Table) -> pa.Table:
     groups = rows["group"].to_pylist()
     windows, notices, articles = ([unpacked(v) for v in rows[c].to_pylist()] for c in ("windows", "notices", "articles"))
     values, counts = np.unique(np.concatenate(windows), return_counts=True)
-    twice, noticed = values[counts > 1], np.unique(np.concatenate(notices))
+    twice, noticed = values[counts > 1], distinct(np.concatenate(notices))
     return pa.table({
         "group": pa.array(groups, pa.int64()),
         "windows": pa.array([packed(np.intersect1d(w, twice, assume_unique=True)) for w in windows], pa.binary()),
