@@ -4,8 +4,7 @@ A worker keeps an in-memory DuckDB with the vocabulary as a table of merges.
 New words are merged there by a recursive query: every step joins the adjacent
 tokens of each word with the merge table and contracts the leftmost pair of the
 lowest rank, until no pair can merge. Decoding joins ids with the vocabulary and
-concatenates their bytes in order. Each distinct word of a partition passes
-through the database once.
+concatenates their bytes in order. A worker remembers the words that it has merged.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from spindle.llm.text_rows import BODY, body
 
 #: Split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words and id runs that a worker remembers.
+#: Words that a worker remembers.
 REMEMBERED = 700_000
 #: Bytes of text that are encoded together.
 TOGETHER = 8 << 20
@@ -35,27 +34,24 @@ LONG_WORD = 256
 
 MERGE_SQL = """
 WITH RECURSIVE step AS (
-    SELECT word, list(token ORDER BY place) AS ids FROM start GROUP BY word
+    SELECT word, ids FROM start
     UNION ALL
     SELECT word, list_concat(list_append(ids[1:(spot - 1)], merged), ids[(spot + 2):])
     FROM (
-        SELECT pair.word, any_value(pair.ids) AS ids, min((m.rank::BIGINT << 32) + pair.place) AS best,
-               (best >> 32)::INT AS merged, (best & 4294967295)::INT AS spot
-        FROM (SELECT word, ids, unnest(range(1, len(ids))) AS place FROM step) pair
-        JOIN merges m ON m.first = pair.ids[pair.place] AND m.second = pair.ids[pair.place + 1]
-        GROUP BY pair.word
+        SELECT word, ids, (best >> 32)::INT AS merged, (best & 4294967295)::INT AS spot
+        FROM step
+        JOIN (
+            SELECT pair.word, min((m.rank::BIGINT << 32) + pair.place) AS best
+            FROM (SELECT word, unnest(ids[:-2]) AS first, unnest(ids[2:]) AS second, unnest(range(1, len(ids))) AS place FROM step) pair
+            JOIN merges m USING (first, second)
+            GROUP BY pair.word
+        ) USING (word)
     )
 )
 SELECT word, array_to_string(arg_min(ids, len(ids)), ',') AS ids FROM step GROUP BY word
 """
 
-DECODE_SQL = """
-SELECT run, string_agg(v.hex, '' ORDER BY place) AS hex
-FROM (SELECT run, unnest(ids) AS token, generate_subscripts(ids, 1) AS place
-      FROM (SELECT run, string_split(text, ',')::INT[] AS ids FROM runs)) t
-JOIN vocabulary v USING (token)
-GROUP BY run
-"""
+DECODE_SQL = "SELECT v.bytes FROM tokens JOIN vocabulary v USING (token) ORDER BY place"
 
 
 class ByteBpe:
@@ -72,12 +68,11 @@ class ByteBpe:
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
         first, second, rank = (pa.array(column, pa.int32()) for column in zip(*merges))
         self._table("merges", {"first": first, "second": second, "rank": rank})
-        self._table("vocabulary", {"token": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]})
+        self._table("vocabulary", {"token": pa.array(self.ranks.values(), pa.int32()), "bytes": pa.array(self.ranks, pa.binary())})
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.pattern = regex.compile(PATTERN)
         self.loose = regex.compile(r" (?=\s|$)")
         self.words: dict[str, str] = {}
-        self.runs: dict[str, bytes] = {}
         self.library = None
         self.path = path
 
@@ -110,17 +105,20 @@ class ByteBpe:
             part = due[start : start + 50_000]
             sizes = np.array([len(pieces[i]) for i in part])
             token = self.bytes[np.frombuffer(b"".join(pieces[i] for i in part), np.uint8)]
-            place = np.arange(len(token)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            self.db.register("start", pa.table({"word": np.repeat(np.array(part), sizes), "place": place, "token": token}))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(token))
+            self.db.register("start", pa.table({"word": pa.array(part, pa.int32()), "ids": lists}))
             for i, found in self.db.execute(MERGE_SQL).fetchall():
                 ids[i] = found
         return ids
 
     def encode(self, texts: list[str]) -> list[list[str]]:
-        """Runs of comma-joined ids of each text; together they are its ids in order."""
+        """Runs of comma-joined ids of each text; together they are its ids in order.
+
+        When too many words are remembered, only those of ``texts`` stay.
+        """
         split = [self._split(t) if t else [] for t in texts]
         if len(self.words) > REMEMBERED:
-            self.words = {}
+            self.words = {w: self.words[w] for w in {w for words in split for w in words} if w in self.words}
         new = list({w for words in split for w in words if w not in self.words})
         units = [self.pattern.findall(w) for w in new]
         pieces = list({u for found in units for u in found})
@@ -130,14 +128,11 @@ class ByteBpe:
 
     def decode(self, texts: list[list[str]]) -> list[bytes]:
         """The bytes of each list of id runs."""
-        if len(self.runs) > REMEMBERED:
-            self.runs = {}
-        new = list({run for runs in texts for run in runs if run not in self.runs})
-        for start in range(0, len(new), 100_000):
-            part = new[start : start + 100_000]
-            self.db.register("runs", pa.table({"run": np.arange(len(part)), "text": pa.array(part, pa.string())}))
-            self.runs.update((part[i], bytes.fromhex(found)) for i, found in self.db.execute(DECODE_SQL).fetchall())
-        return [b"".join(map(self.runs.__getitem__, runs)) for runs in texts]
+        ids = pc.split_pattern(pa.array([",".join(runs) or None for runs in texts], pa.string()), ",")
+        token = ids.flatten().cast(pa.int32())
+        self.db.register("tokens", pa.table({"token": token, "place": np.arange(len(token))}))
+        found = self.db.sql(DECODE_SQL).to_arrow_table()["bytes"].combine_chunks()
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, found), b"").to_pylist()
 
 
 _coders: dict[str, ByteBpe] = {}
