@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spindle.operators import fold_models
 from spindle.plans import embeddings, plays, taxi
 from tests.helpers import cut_tree, duck, linkage
 
@@ -55,6 +56,16 @@ def test_image_networks(spark):
     assert never.positives == 0 and never.accuracy == 1 and never.ci_low == never.ci_high == 1
 
 
+def test_networks_of_all_folds_share_their_passes(spark, monkeypatch):
+    passes, summed = [], fold_models._summed
+    monkeypatch.setattr(fold_models, "_summed", lambda *given: passes.append(1) or summed(*given))
+    points = np.random.default_rng(3).uniform(-2, 2, (600, 2))
+    # No line parts the inside of a circle from the outside.
+    rows = [(p.tolist(), float(p @ p < 2), i % 5) for i, p in enumerate(points)]
+    shares = fold_models.fold_networks(spark.createDataFrame(rows, "features array<double>, label double, fold int").coalesce(2), 5, 16)
+    assert len(shares) == 5 and min(shares) > 0.85 and len(passes) < 50
+
+
 @pytest.mark.parametrize("width", [2048, 256])
 def test_player_clusters_are_as_tight_as_wards(spark, sf01, width, monkeypatch):
     sizes, cluster = [], plays.profile_clusters
